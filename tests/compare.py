@@ -44,7 +44,7 @@ def canon(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
-        return ("date", v.isoformat())
+        return ("ts", dt.datetime.combine(v, dt.time()).isoformat())
     if isinstance(v, dict):
         if set(v.keys()) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
             v = dict(zip(list(v["key"]), list(v["value"])))

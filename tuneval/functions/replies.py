@@ -10,8 +10,10 @@ partitions, shuffles and aggregates the rows; only the per-value parse runs in P
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,10 @@ SCORE_MIN, SCORE_MAX = 0, 10
 
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 
+# The UDFs below run in Python workers. Pickling this module's functions by value lets
+# workers run them without the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")

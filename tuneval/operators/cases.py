@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tuneval.operators.dedupe import one_per_key
 from tuneval.operators.scores import CORRECTNESS, RELEVANCY
 
 CASE_KEY = ["run_id", "row_id"]
@@ -112,4 +113,4 @@ def tuned_pairs(runs: DataFrame, kind_tuned: bool = True) -> DataFrame:
 
 def qa_by_row(qa_rows: DataFrame) -> DataFrame:
     """One row per row_id of the landed dataset rows (repeats are identical copies)."""
-    return qa_rows.dropDuplicates(["row_id"])
+    return one_per_key(qa_rows, ["row_id"])

@@ -178,7 +178,7 @@ def ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
 def ingest_qa_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land qa_rows: drop repeats, strip, validate, write clean rows by split, quarantine the rest."""
     from tuneval.sources.tables import table_path
-    return ingest(spark, table_path(root, "qa_rows"), out or work_dir(spark, "ingest_qa_dataset"))
+    return ingest(spark, table_path(root, "qa_rows"), out or work_dir(spark, "ingest_qa_dataset", root))
 
 
 def valid_sft_rows(qa_rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tuneval.functions.keys import DEFAULT_SEED
 from tuneval.functions.numeric import ceil_div
 from tuneval.functions.text import has_text, strip_ws
 from tuneval.operators import chat
+from tuneval.operators.dedupe import one_per_key
 from tuneval.operators.datasets import GOLDEN, TRAIN
 from tuneval.plans.intake import _split_rows, shuffle_positions, valid_sft_rows
 from tuneval.session import work_dir
@@ -94,7 +95,7 @@ def render_sft_text(spark: SparkSession, root: str, template: str = chat.DEFAULT
     """Valid train and validation rows rendered for one template, written by split."""
     t = Tables(spark, root)
     text = sft_text(t.qa_rows, t.chat_templates, template, system_prompt)
-    return write_sft_text(text, out or work_dir(spark, "render_sft_text"))
+    return write_sft_text(text, out or work_dir(spark, "render_sft_text", root))
 
 
 def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: int = BATCH_SIZE,
@@ -112,7 +113,7 @@ def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: i
 
 def checkpoint_losses(token_losses: DataFrame) -> DataFrame:
     """Per run and checkpoint step: token-weighted loss over response tokens, tokens and rows."""
-    rows = token_losses.dropDuplicates(["run_id", "step", "row_id"])
+    rows = one_per_key(token_losses, ["run_id", "step", "row_id"])
     pairs = F.arrays_zip(F.col("loss").alias("l"), F.col("mask").alias("m"))
     counted = F.filter(pairs, lambda p: F.coalesce(p["m"], F.lit(False)) & p["l"].isNotNull())
     per_row = rows.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,19 +32,23 @@ def build_session(app_name: str = "tuneval", master: str | None = None,
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for tables a job writes, under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs
     never fall back to a machine-local folder: on a cluster that would lose data when an
-    executor goes away.
+    executor goes away. When ``source`` is given (the input folder), each input gets its own
+    subfolder, so tables landed from different inputs never mix.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    return f"{base.rstrip('/')}/tuneval/{name}"
+    folder = f"{base.rstrip('/')}/tuneval/{name}"
+    if source is not None:
+        folder += "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return folder
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
