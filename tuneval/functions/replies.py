@@ -154,7 +154,6 @@ def _checkpoint_line_udf(line: pd.Series) -> pd.DataFrame:
     rows = [parse_checkpoint_line(None if pd.isna(x) else x) for x in line]
     frame = pd.DataFrame(rows, columns=["usable", "idx", "scores"])
     frame["idx"] = frame["idx"].astype("Int64")
-    frame["scores"] = [None if s is None else list(s.items()) for s in frame["scores"]]
     return frame
 
 
