@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tuneval.functions import judge as J
 from tuneval.functions.replies import reply_check
@@ -12,6 +13,14 @@ from tuneval.operators.dedupe import one_per_key
 CALL_KEY = ["request_id", "attempt"]
 MINUTE_US = 60_000_000
 
+LANDED = T.StructType([
+    T.StructField("request_id", T.StringType()), T.StructField("attempt", T.IntegerType()),
+    T.StructField("run_id", T.StringType()), T.StructField("row_id", T.LongType()),
+    T.StructField("metric", T.StringType()), T.StructField("judge", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("error_class", T.StringType()), T.StructField("tokens_used", T.LongType()),
+])
+
 
 def distinct_attempts(judge_calls: DataFrame) -> DataFrame:
     """One row per (request_id, attempt); rows equal in that key are identical copies."""
