@@ -1,0 +1,59 @@
+"""Answer generators used by generation jobs, built once per Python worker.
+
+A real deployment plugs in a model server or a local model through ``GeneratorSpec``; the
+stand-in here exists so that the whole evaluation dataflow can run and be tested without a
+model. Its answers say nothing about any model's quality.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import sys
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
+
+# Code in this module runs inside Python workers; pickle it by value so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class GeneratorSpec:
+    """Which generator to use.
+
+    ``kind`` 'reference_prefix' is the stand-in: for case ``key`` it answers with the first
+    ``len(reference) * (share_floor + h % 51) // 100`` characters of the reference answer,
+    where ``h`` is the first 8 hex digits of md5('<seed>:<key>'). A higher ``share_floor``
+    plays a better model.
+    """
+
+    kind: str = "reference_prefix"
+    share_floor: int = 30
+    seed: int = 42
+
+
+class ReferencePrefixGenerator:
+    def __init__(self, spec: GeneratorSpec):
+        self.spec = spec
+
+    def generate(self, prompts: list[str], references: list[str | None], keys: list[int]) -> list[str]:
+        out = []
+        for ref, key in zip(references, keys):
+            if ref is None:
+                raise ValueError("the stand-in generator needs a reference answer")
+            h = int(hashlib.md5(f"{self.spec.seed}:{key}".encode()).hexdigest()[:8], 16)
+            out.append(ref[: len(ref) * (self.spec.share_floor + h % 51) // 100])
+        return out
+
+
+_CACHE: dict[GeneratorSpec, object] = {}
+
+
+def load(spec: GeneratorSpec):
+    """The generator for ``spec``, built once per worker process."""
+    if spec not in _CACHE:
+        if spec.kind == "reference_prefix":
+            _CACHE[spec] = ReferencePrefixGenerator(spec)
+        else:
+            raise ValueError(f"unknown generator kind {spec.kind!r}")
+    return _CACHE[spec]

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneval.backends.tokenizer import TokenizerSpec
 from tuneval.functions.keys import DEFAULT_SEED
 from tuneval.functions.numeric import ceil_div
 from tuneval.functions.text import has_text, strip_ws
 from tuneval.operators import chat
 from tuneval.operators.dedupe import one_per_key
+from tuneval.operators.tokens import DEFAULT_MAX_LEN, IGNORE_LABEL, mask_labels, response_cut_off, tokenize
 from tuneval.operators.datasets import GOLDEN, TRAIN
 from tuneval.plans.intake import _split_rows, shuffle_positions, valid_sft_rows
 from tuneval.session import work_dir
@@ -145,3 +147,86 @@ def best_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     """For each fine-tuning run, the checkpoint step with the lowest validation loss."""
     return best_steps(checkpoint_losses(Tables(spark, root).token_losses))
 
+
+
+# ---------------------------------------------------------------- tokens and masks
+
+def _known_family(chat_templates: DataFrame, template: str) -> None:
+    """Loss masks need a template whose turn markers are known; reject others up front."""
+    probe = F.array(F.struct(F.lit(chat.USER).alias("role"), F.lit("q").alias("content")),
+                    F.struct(F.lit(chat.MODEL).alias("role"), F.lit("a").alias("content")))
+    row = (chat_templates.where(F.col("template") == template)
+           .select(chat.marker_family(chat.render_messages(probe)).alias("family")).first())
+    if row is None or row["family"] == chat.UNKNOWN_FAMILY:
+        raise ValueError(f"template {template!r} uses no known turn markers; responses cannot be masked")
+
+
+def tokenize_text(spark: SparkSession, root: str, template: str = chat.DEFAULT_TEMPLATE,
+                  spec: TokenizerSpec = TokenizerSpec(), max_len: int = DEFAULT_MAX_LEN,
+                  system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
+    """Training text and generation prompts as token ids (at most ``max_len``) with offsets."""
+    t = Tables(spark, root)
+    text = sft_text(t.qa_rows, t.chat_templates, template, system_prompt).select(
+        "row_id", F.lit("text").alias("kind"), "text")
+    golden = _split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
+    prompts = chat.with_template(golden, t.chat_templates, template).select(
+        "row_id", F.lit("prompt").alias("kind"), chat.prompt_text(F.col("question"), system_prompt).alias("text"))
+    return tokenize(text.unionByName(prompts), "text", spec, max_len).drop("text")
+
+
+def masked_rows(qa_rows: DataFrame, chat_templates: DataFrame, template: str, spec: TokenizerSpec,
+                max_len: int, system_prompt: str) -> DataFrame:
+    """Training rows with ids and labels: only the model turn (answer and its closing marker) is learned."""
+    _known_family(chat_templates, template)
+    rows = valid_sft_rows(qa_rows)
+    rendered = chat.with_template(rows, chat_templates, template).select(
+        "row_id", "dataset", "split",
+        F.length(chat.prompt_text(F.col("question"), system_prompt)).alias("response_start"),
+        chat.training_text(F.col("question"), F.col("answer"), system_prompt).alias("text"))
+    tokens = tokenize(rendered, "text", spec, max_len)
+    labelled = tokens.withColumn("labels", mask_labels(F.col("response_start"), F.length("text")))
+    return labelled.select(
+        "row_id", "dataset", "split", "input_ids", "labels", "n_tokens", "truncated",
+        F.size(F.filter("labels", lambda x: x != F.lit(IGNORE_LABEL))).alias("n_response_tokens"),
+        response_cut_off().alias("response_cut_off"))
+
+
+def mask_responses(spark: SparkSession, root: str, template: str = chat.DEFAULT_TEMPLATE,
+                   spec: TokenizerSpec = TokenizerSpec(), max_len: int = DEFAULT_MAX_LEN,
+                   system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
+    """Labels that keep only model-turn tokens (others get -100); rows whose response was cut off are flagged."""
+    t = Tables(spark, root)
+    return masked_rows(t.qa_rows, t.chat_templates, template, spec, max_len, system_prompt)
+
+
+def prepare_sft_data(spark: SparkSession, root: str, template: str = chat.DEFAULT_TEMPLATE,
+                     spec: TokenizerSpec = TokenizerSpec(), max_len: int = DEFAULT_MAX_LEN,
+                     system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT, out: str | None = None) -> DataFrame:
+    """Chat text, seeded shuffle, token ids and response labels for train and validation rows,
+    with each dataset's step counts; written by split and read back."""
+    t = Tables(spark, root)
+    masked = masked_rows(t.qa_rows, t.chat_templates, template, spec, max_len, system_prompt)
+    train = shuffle_positions(masked.where(F.col("split") == TRAIN))
+    other = masked.where(F.col("split") != TRAIN).withColumn("position", F.lit(None).cast("long"))
+    plan = training_plan(spark, root).select("dataset", "total_steps", "warmup_steps")
+    table = train.unionByName(other).join(plan, "dataset", "left")
+    path = out or work_dir(spark, "sft_data", root)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+EVAL_EVERY_STEPS = 5
+
+
+def finetune_adapters(spark: SparkSession, root: str) -> DataFrame:
+    """The data side of adapter training per fine-tuning run: its dataset's training plan, the
+    validation-loss checkpoints (every 5 steps) and the best one. The gradient steps themselves
+    run in a training framework outside Spark, on the table ``prepare_sft_data`` writes."""
+    t = Tables(spark, root)
+    plan = training_plan(spark, root)
+    best = best_steps(checkpoint_losses(t.token_losses))
+    runs = t.runs.where(F.col("kind") == "sft").select("run_id", "dataset", "adapter")
+    return (runs.join(plan, "dataset", "left").join(best, "run_id", "left")
+            .select("run_id", "dataset", "adapter", F.col("n_rows").alias("n_train_rows"), "total_steps",
+                    "warmup_steps", F.lit(EVAL_EVERY_STEPS).alias("eval_every"), "n_checkpoints",
+                    "best_step", "best_loss"))
