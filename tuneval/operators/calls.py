@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tuneval.functions import judge as J
 from tuneval.functions.replies import reply_check
-from tuneval.operators.dedupe import one_per_key
+from tuneval.operators.dedupe import drop_copies
 
 CALL_KEY = ["request_id", "attempt"]
 MINUTE_US = 60_000_000
@@ -22,9 +22,14 @@ LANDED = T.StructType([
 ])
 
 
-def distinct_attempts(judge_calls: DataFrame) -> DataFrame:
-    """One row per (request_id, attempt); rows equal in that key are identical copies."""
-    return one_per_key(judge_calls, CALL_KEY)
+def distinct_attempts(judge_calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (request_id, attempt) with the key and ``columns`` (all when None).
+
+    Rows equal in that key are identical copies, so projecting first and then dropping copies
+    reads only the needed columns.
+    """
+    cols = [*CALL_KEY, *[c for c in (columns or judge_calls.columns) if c not in CALL_KEY]]
+    return drop_copies(judge_calls.select(*cols))
 
 
 def with_reply_status(calls: DataFrame) -> DataFrame:
@@ -45,7 +50,9 @@ def with_reply_status(calls: DataFrame) -> DataFrame:
 
 def land(calls: DataFrame) -> DataFrame:
     """Landed attempts: status, error class and effective token usage next to the call facts."""
-    checked = with_reply_status(distinct_attempts(calls))
+    cols = ["run_id", "row_id", "metric", "judge", "ts", "tokens", "prompt_chars", "max_tokens",
+            "schema_name", "reply", "error"]
+    checked = with_reply_status(distinct_attempts(calls, cols))
     return checked.select(
         "request_id", "attempt", "run_id", "row_id", "metric", "judge", "ts", "status",
         J.error_class("error").alias("error_class"), J.tokens_used().alias("tokens_used"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tuneval.operators.dedupe import one_per_key
+from tuneval.operators.dedupe import drop_copies
 from tuneval.operators.scores import CORRECTNESS, RELEVANCY
 
 CASE_KEY = ["run_id", "row_id"]
@@ -80,13 +80,13 @@ def case_scores(generations: DataFrame, metric_scores: DataFrame,
     if with_answer:
         aggs.append(chosen_answer().alias("c"))
     for i, m in enumerate(metrics):
-        aggs.append(F.max(F.when(F.col("metric") == m, F.struct("attempt", "score"))).alias(f"s{i}"))
+        aggs.append(F.max_by("score", F.when(F.col("metric") == m, F.col("attempt"))).alias(f"s{i}"))
     out = (_facts(generations, metric_scores, metrics).groupBy(*CASE_KEY).agg(*aggs)
            .where(F.col("is_case")))
     cols = [*CASE_KEY]
     if with_answer:
         cols += [F.col("c.answer").alias("answer"), F.col("c.new_tokens").alias("new_tokens")]
-    cols += [F.col(f"s{i}.score").alias(f"{m}_score") for i, m in enumerate(metrics)]
+    cols += [F.col(f"s{i}").alias(f"{m}_score") for i, m in enumerate(metrics)]
     return out.select(*cols)
 
 
@@ -112,5 +112,8 @@ def tuned_pairs(runs: DataFrame, kind_tuned: bool = True) -> DataFrame:
 
 
 def qa_by_row(qa_rows: DataFrame) -> DataFrame:
-    """One row per row_id of the landed dataset rows (repeats are identical copies)."""
-    return one_per_key(qa_rows, ["row_id"])
+    """One row per row_id of the landed dataset rows (repeats are identical copies).
+
+    Select the needed columns first: only those are then read and compared.
+    """
+    return drop_copies(qa_rows)

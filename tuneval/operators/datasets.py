@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneval.functions.text import non_empty
-from tuneval.operators.dedupe import one_per_key
+from tuneval.operators.dedupe import drop_copies
 
 GOLDEN = "golden_eval"
 TRAIN = "train"
@@ -17,7 +17,7 @@ CONTEXT_SHARE_NUM, CONTEXT_SHARE_DEN = 4, 5
 
 def context_coverage(qa_rows: DataFrame) -> DataFrame:
     """Per dataset with golden rows: n_rows, n_with_context and has_context (exact 80% test)."""
-    golden = one_per_key(qa_rows.where(F.col("split") == GOLDEN).select("row_id", "dataset", "context"), ["row_id"])
+    golden = drop_copies(qa_rows.where(F.col("split") == GOLDEN).select("row_id", "dataset", "context"))
     return (golden.groupBy("dataset")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(non_empty("context")).alias("n_with_context"))

@@ -1,21 +1,16 @@
-"""Deterministic deduplication on a key."""
+"""Removing landed copies of rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Collapse exact repeats.
 
-    Repeated rows of a key are normally identical copies. Should they ever differ, the row
-    kept is the greatest by its other columns in order (nulls lowest), so the result never
-    depends on partitioning or arrival order, unlike ``dropDuplicates``. It is one hash
-    aggregate with map-side partial aggregation, like ``dropDuplicates``.
+    The landed tables promise that rows equal in their key are identical copies, so after
+    projecting the columns a job needs, a plain ``distinct`` leaves one row per key. It runs as
+    a hash aggregate with map-side partial deduplication, and because the projection comes
+    first, the Parquet scan reads only the needed columns.
     """
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
-        return df.select(*keys).distinct()
-    return (df.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+    return df.distinct()

@@ -84,7 +84,7 @@ def rubric_hash(rubric: Column) -> Column:
 
 def scores_from_attempts(requests: DataFrame, attempts: DataFrame, metric_defs: DataFrame) -> DataFrame:
     """metric_scores rows from the final attempt of each request (plus unaskable requests)."""
-    checked = with_reply_status(distinct_attempts(attempts))
+    checked = with_reply_status(distinct_attempts(attempts, ["ts", "schema_name", "reply", "error"]))
     last = (checked.groupBy("request_id")
             .agg(F.max(F.struct("attempt", "status", "error", "ts", F.col("check.score").alias("score"),
                                 F.col("check.n_items").alias("n_items"), F.col("check.n_yes").alias("n_yes")))

@@ -21,13 +21,14 @@ SCORE_KEY = ["run_id", "row_id", "metric"]
 
 
 def effective_scores(metric_scores: DataFrame) -> DataFrame:
-    """One row per (run_id, row_id, metric) with a non-null score: that of the highest attempt."""
-    best = F.max(F.struct("attempt", "score", "rubric_hash")).alias("best")
+    """One row per (run_id, row_id, metric) with a non-null score: that of the highest attempt.
+
+    ``max_by`` over fixed-width values keeps this a hash aggregate; rows equal in key and
+    attempt are identical, so the pick is deterministic.
+    """
     return (metric_scores.where(F.col("score").isNotNull())
-            .groupBy(*SCORE_KEY).agg(best)
-            .select(*SCORE_KEY, F.col("best.score").alias("score"),
-                    F.col("best.attempt").alias("attempt"),
-                    F.col("best.rubric_hash").alias("rubric_hash")))
+            .groupBy(*SCORE_KEY)
+            .agg(F.max_by("score", "attempt").alias("score"), F.max("attempt").alias("attempt")))
 
 
 def merge_attempts(metric_scores: DataFrame, with_count: bool = False) -> DataFrame:

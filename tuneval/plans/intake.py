@@ -75,7 +75,7 @@ def resolve_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_text(spark: SparkSession, root: str) -> DataFrame:
     """Question, answer, context and passages of every row as plain judge-ready text."""
-    qa = qa_by_row(Tables(spark, root).qa_rows)
+    qa = qa_by_row(Tables(spark, root).qa_rows.select("row_id", "question", "answer", "context", "retrieval_context"))
     return qa.select("row_id", coerce_string("question").alias("question_text"),
                      coerce_string("answer").alias("answer_text"),
                      coerce_string("context").alias("context_text"),
@@ -141,7 +141,8 @@ def validate_rows(qa_rows: DataFrame) -> DataFrame:
     ok_a = a.isNotNull() & (F.length(a) > 0)
     reason = (F.when(ok_q & ok_a, F.lit(None).cast("string"))
               .when(~ok_q, F.lit("missing_question")).otherwise(F.lit("missing_answer")))
-    return qa_by_row(qa_rows).select(
+    rows = qa_by_row(qa_rows.select("row_id", "dataset", "split", "category", "question", "answer", "context"))
+    return rows.select(
         "row_id", "dataset", "split", "category", q.alias("question"), a.alias("answer"), "context",
         (ok_q & ok_a).alias("valid"), reason.alias("reason"))
 

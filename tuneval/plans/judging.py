@@ -19,8 +19,9 @@ from tuneval.sources.sinks import append_new, read_back
 from tuneval.sources.tables import Tables
 
 
-def _attempts(spark: SparkSession, root: str) -> DataFrame:
-    return K.distinct_attempts(Tables(spark, root).judge_calls)
+def _attempts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct attempts with only ``columns`` besides the key, so the scan reads only those."""
+    return K.distinct_attempts(Tables(spark, root).judge_calls, list(columns))
 
 
 def build_judge_requests(spark: SparkSession, root: str, tpm: int = J.DEFAULT_TPM,
@@ -39,13 +40,13 @@ def build_judge_requests(spark: SparkSession, root: str, tpm: int = J.DEFAULT_TP
 
 def extract_json(spark: SparkSession, root: str) -> DataFrame:
     """The JSON part of each raw judge reply."""
-    a = _attempts(spark, root).where(F.col("reply").isNotNull())
+    a = _attempts(spark, root, "reply").where(F.col("reply").isNotNull())
     return a.select("request_id", "attempt", J.extract_json("reply").alias("extracted"))
 
 
 def repair_json(spark: SparkSession, root: str) -> DataFrame:
     """Extracted replies re-serialised when they parse (raw control characters allowed), else kept."""
-    a = _attempts(spark, root).where(F.col("reply").isNotNull())
+    a = _attempts(spark, root, "reply").where(F.col("reply").isNotNull())
     checked = a.select("request_id", "attempt", reply_check(J.extract_json("reply"), F.lit(None)).alias("c"))
     return checked.select("request_id", "attempt", F.col("c.parses").alias("parses"),
                           F.col("c.repaired").alias("repaired"))
@@ -53,13 +54,13 @@ def repair_json(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_replies(spark: SparkSession, root: str) -> DataFrame:
     """Each reply checked against the schema its request asked for: valid, invalid or text."""
-    a = _attempts(spark, root).where(F.col("reply").isNotNull())
+    a = _attempts(spark, root, "reply", "error", "schema_name").where(F.col("reply").isNotNull())
     return K.with_reply_status(a).select("request_id", "attempt", "schema_name", "status")
 
 
 def classify_errors(spark: SparkSession, root: str, retries: int = J.DEFAULT_RETRIES) -> DataFrame:
     """Each failed attempt: rate-limited or other, the back-off it implies, and whether it was the last."""
-    a = _attempts(spark, root).where(F.col("error").isNotNull())
+    a = _attempts(spark, root, "error").where(F.col("error").isNotNull())
     cls = J.error_class("error")
     wait = (F.when(cls == J.RATE_LIMIT, F.lit(J.RATE_LIMIT_WAIT_S))
             .when(F.col("attempt") == retries, F.lit(None).cast("int"))
@@ -71,13 +72,14 @@ def classify_errors(spark: SparkSession, root: str, retries: int = J.DEFAULT_RET
 def rolling_usage(spark: SparkSession, root: str, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM,
                   safety: float = J.DEFAULT_SAFETY) -> DataFrame:
     """For every call attempt: the same judge's calls and tokens in the previous 60 seconds."""
-    return K.rolling_usage(_attempts(spark, root), rpm, tpm, safety)
+    calls = _attempts(spark, root, "judge", "ts", "prompt_chars", "max_tokens", "tokens")
+    return K.rolling_usage(calls, rpm, tpm, safety)
 
 
 def judge_reply_scores(spark: SparkSession, root: str) -> DataFrame:
     """Validated correctness replies turned into scores in [0, 1] per run and case."""
     t = Tables(spark, root)
-    a = K.distinct_attempts(t.judge_calls).where(
+    a = K.distinct_attempts(t.judge_calls, ["run_id", "row_id", "metric", "schema_name", "ts", "reply", "error"]).where(
         (F.col("metric") == CORRECTNESS) & (F.col("schema_name") == "score") & F.col("error").isNull()
         & F.col("reply").isNotNull())
     checked = K.with_reply_status(a).where(F.col("status") == "valid")
@@ -91,13 +93,13 @@ def judge_reply_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, root: str, retries: int = J.DEFAULT_RETRIES) -> DataFrame:
     """Per judge request: attempts, outcome, rate limits and total back-off."""
-    a = _attempts(spark, root)
+    a = _attempts(spark, root, "run_id", "ts", "reply", "error")
     cls = J.error_class("error")
     wait = (F.when(cls == J.RATE_LIMIT, F.lit(J.RATE_LIMIT_WAIT_S))
             .when((cls == J.OTHER) & (F.col("attempt") < retries), F.lit(J.OTHER_WAIT_S))
             .otherwise(F.lit(0)))
-    out = a.groupBy("request_id").agg(
-        F.min(F.struct("attempt", "run_id")).alias("f"),
+    # A request's attempts share its run, so run_id joins the key: the aggregate stays hash-based.
+    out = a.groupBy("request_id", "run_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.max(F.col("reply").isNotNull()).alias("ok"),
         F.max("attempt").alias("last"),
@@ -106,13 +108,13 @@ def retry_outcomes(spark: SparkSession, root: str, retries: int = J.DEFAULT_RETR
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     outcome = (F.when(F.col("ok"), F.lit("success"))
                .when(F.col("last") == retries, F.lit("terminal")).otherwise(F.lit("incomplete")))
-    return out.select("request_id", F.col("f.run_id").alias("run_id"), "n_attempts", outcome.alias("outcome"),
+    return out.select("request_id", "run_id", "n_attempts", outcome.alias("outcome"),
                       "n_rate_limited", "wait_seconds", "first_ts", "last_ts")
 
 
 def judge_usage_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run and judge: requests, attempts, errors, and tokens reported and effectively used."""
-    a = _attempts(spark, root)
+    a = _attempts(spark, root, "run_id", "judge", "tokens", "prompt_chars", "max_tokens", "error")
     failed = F.col("error").isNotNull()
     return a.groupBy("run_id", "judge").agg(
         F.count_distinct("request_id").alias("n_requests"),
@@ -124,7 +126,7 @@ def judge_usage_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per judge and UTC day: attempts and the share that failed, by rate limit and other error."""
-    a = _attempts(spark, root)
+    a = _attempts(spark, root, "judge", "ts", "error")
     cls = J.error_class("error")
     out = a.groupBy("judge", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_attempts"),
@@ -135,7 +137,8 @@ def judge_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_token_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of token usage per successful call, per judge."""
-    a = _attempts(spark, root).where(F.col("error").isNull()).withColumn("u", J.tokens_used())
+    a = (_attempts(spark, root, "judge", "tokens", "prompt_chars", "max_tokens", "error")
+         .where(F.col("error").isNull()).withColumn("u", J.tokens_used()))
     q = F.percentile_approx("u", [0.5, 0.95], accuracy)
     return (a.groupBy("judge").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("judge", "n", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95")))
@@ -160,7 +163,8 @@ def land_judge_calls(spark: SparkSession, root: str, out: str | None = None) ->
 
 def call_log(calls: DataFrame) -> DataFrame:
     """The durable call-log shape: one row per attempt with effective usage and raw reply or error."""
-    return K.distinct_attempts(calls).select(
+    cols = ["run_id", "row_id", "judge", "ts", "tokens", "prompt_chars", "max_tokens", "reply", "error"]
+    return K.distinct_attempts(calls, cols).select(
         "request_id", "attempt", "run_id", "row_id", "judge", "ts", J.tokens_used().alias("tokens_used"),
         "reply", "error")
 

@@ -15,7 +15,7 @@ from tuneval.functions.keys import DEFAULT_SEED
 from tuneval.functions.numeric import ceil_div
 from tuneval.functions.text import has_text, strip_ws
 from tuneval.operators import chat
-from tuneval.operators.dedupe import one_per_key
+from tuneval.operators.dedupe import drop_copies
 from tuneval.operators.tokens import DEFAULT_MAX_LEN, IGNORE_LABEL, mask_labels, response_cut_off, tokenize
 from tuneval.operators.datasets import GOLDEN, TRAIN
 from tuneval.plans.intake import _split_rows, shuffle_positions, valid_sft_rows
@@ -115,7 +115,7 @@ def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: i
 
 def checkpoint_losses(token_losses: DataFrame) -> DataFrame:
     """Per run and checkpoint step: token-weighted loss over response tokens, tokens and rows."""
-    rows = one_per_key(token_losses, ["run_id", "step", "row_id"])
+    rows = drop_copies(token_losses.select("run_id", "step", "row_id", "loss", "mask"))
     pairs = F.arrays_zip(F.col("loss").alias("l"), F.col("mask").alias("m"))
     counted = F.filter(pairs, lambda p: F.coalesce(p["m"], F.lit(False)) & p["l"].isNotNull())
     per_row = rows.select(

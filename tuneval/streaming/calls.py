@@ -54,7 +54,7 @@ def affected_days(batch: DataFrame) -> list[dt.date]:
 def update_audit(batch: DataFrame, store: str, audit: str, rpm: int, tpm: int, safety: float) -> None:
     """Add a batch's attempts to the store and recompute the audit of the days they affect."""
     spark = batch.sparkSession
-    attempts = K.distinct_attempts(batch).select(*STORE_COLUMNS).withColumn("day", F.to_date("ts"))
+    attempts = K.distinct_attempts(batch, STORE_COLUMNS).withColumn("day", F.to_date("ts"))
     days = affected_days(attempts)
     if not days:
         return
