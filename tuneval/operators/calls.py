@@ -64,22 +64,25 @@ def rolling_usage(calls: DataFrame, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAU
 
     The window holds attempts with ts in (ts - 60 s, ts), plus attempts at the same ts with a
     smaller (request_id, attempt). Instead of one window per judge (one judge can carry most
-    of the traffic), rows are bucketed by (judge, minute): bucket m holds its own rows and a
-    copy of minute m-1, which covers every 60 s window ending in m. The second window, over
-    rows with equal ts, is partitioned by a superset of the first's keys, so it reuses the
-    same shuffle.
+    of the traffic), rows are bucketed by (judge, minute): each attempt is emitted into its own
+    minute and, as context, into the next one, so bucket m covers every window ending in m.
+    A single shuffle by (judge, minute) then serves the removal of landed copies and both
+    windows (the second is partitioned by a superset of the first's keys).
     """
     limit = J.budget_limit(tpm, safety)
-    base = (calls.select(*CALL_KEY, "judge", "ts", "prompt_chars", "max_tokens", "tokens")
-            .withColumn("u", J.tokens_used()).withColumn("e", J.estimated_tokens())
-            .withColumn("_us", F.unix_micros("ts"))
-            .withColumn("_m", F.floor(F.col("_us") / F.lit(MINUTE_US))))
-    both = (base.withColumn("_own", F.lit(True))
-            .unionByName(base.withColumn("_m", F.col("_m") + 1).withColumn("_own", F.lit(False))))
+    us = F.unix_micros("ts")
+    minute = F.floor(us / F.lit(MINUTE_US))
+    buckets = F.explode(F.array(F.struct(minute.alias("m"), F.lit(True).alias("own")),
+                                F.struct((minute + 1).alias("m"), F.lit(False).alias("own"))))
+    rows = (calls.select(*CALL_KEY, "judge", "ts", "prompt_chars", "max_tokens", "tokens")
+            .withColumn("_us", us).withColumn("_b", buckets)
+            .select("*", F.col("_b.m").alias("_m"), F.col("_b.own").alias("_own")).drop("_b")
+            .repartition("judge", "_m").distinct()
+            .withColumn("u", J.tokens_used()).withColumn("e", J.estimated_tokens()))
     span = Window.partitionBy("judge", "_m").orderBy("_us").rangeBetween(-(MINUTE_US - 1), 0)
     peers = (Window.partitionBy("judge", "_m", "_us").orderBy(*CALL_KEY)
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    counted = (both.withColumn("_n", F.count(F.lit(1)).over(span))
+    counted = (rows.withColumn("_n", F.count(F.lit(1)).over(span))
                .withColumn("_t", F.sum("u").over(span))
                .where(F.col("_own"))
                .withColumn("_pn", F.count(F.lit(1)).over(peers))

@@ -72,8 +72,7 @@ def classify_errors(spark: SparkSession, root: str, retries: int = J.DEFAULT_RET
 def rolling_usage(spark: SparkSession, root: str, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM,
                   safety: float = J.DEFAULT_SAFETY) -> DataFrame:
     """For every call attempt: the same judge's calls and tokens in the previous 60 seconds."""
-    calls = _attempts(spark, root, "judge", "ts", "prompt_chars", "max_tokens", "tokens")
-    return K.rolling_usage(calls, rpm, tpm, safety)
+    return K.rolling_usage(Tables(spark, root).judge_calls, rpm, tpm, safety)
 
 
 def judge_reply_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +92,9 @@ def judge_reply_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, root: str, retries: int = J.DEFAULT_RETRIES) -> DataFrame:
     """Per judge request: attempts, outcome, rate limits and total back-off."""
-    a = _attempts(spark, root, "run_id", "ts", "reply", "error")
+    # One shuffle by request_id serves both the copy removal and the per-request aggregate.
+    calls = Tables(spark, root).judge_calls.withColumn("has_reply", F.col("reply").isNotNull())
+    a = K.distinct_attempts(calls.repartition("request_id"), ["run_id", "ts", "has_reply", "error"])
     cls = J.error_class("error")
     wait = (F.when(cls == J.RATE_LIMIT, F.lit(J.RATE_LIMIT_WAIT_S))
             .when((cls == J.OTHER) & (F.col("attempt") < retries), F.lit(J.OTHER_WAIT_S))
@@ -101,7 +102,7 @@ def retry_outcomes(spark: SparkSession, root: str, retries: int = J.DEFAULT_RETR
     # A request's attempts share its run, so run_id joins the key: the aggregate stays hash-based.
     out = a.groupBy("request_id", "run_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
-        F.max(F.col("reply").isNotNull()).alias("ok"),
+        F.max("has_reply").alias("ok"),
         F.max("attempt").alias("last"),
         F.count_if(cls == J.RATE_LIMIT).alias("n_rate_limited"),
         F.sum(wait).cast("long").alias("wait_seconds"),
