@@ -20,6 +20,7 @@ LANDED = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("status", T.StringType()),
     T.StructField("error_class", T.StringType()), T.StructField("tokens_used", T.LongType()),
 ])
+LANDED_STORED = T.StructType(LANDED.fields + [T.StructField("reply", T.StringType())])
 
 
 def distinct_attempts(judge_calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -49,13 +50,14 @@ def with_reply_status(calls: DataFrame) -> DataFrame:
 
 
 def land(calls: DataFrame) -> DataFrame:
-    """Landed attempts: status, error class and effective token usage next to the call facts."""
+    """Landed attempts: status, error class and effective token usage next to the call facts,
+    with the raw reply kept for inspecting quarantined attempts."""
     cols = ["run_id", "row_id", "metric", "judge", "ts", "tokens", "prompt_chars", "max_tokens",
             "schema_name", "reply", "error"]
     checked = with_reply_status(distinct_attempts(calls, cols))
     return checked.select(
         "request_id", "attempt", "run_id", "row_id", "metric", "judge", "ts", "status",
-        J.error_class("error").alias("error_class"), J.tokens_used().alias("tokens_used"))
+        J.error_class("error").alias("error_class"), J.tokens_used().alias("tokens_used"), "reply")
 
 
 def rolling_usage(calls: DataFrame, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM,

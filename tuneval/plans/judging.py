@@ -149,12 +149,14 @@ def land_calls(calls: DataFrame, out: str) -> DataFrame:
     """Land attempts into ``out/calls`` (and invalid replies into ``out/quarantine``), once each.
 
     Returns the landed table after the append. Attempts already landed are skipped, so a
-    rerun, or the same batch delivered twice, lands nothing twice.
+    rerun, or the same batch delivered twice, lands nothing twice. The quarantine is taken
+    from the written table, so each reply is parsed once.
     """
-    landed = K.land(calls)
-    append_new(landed, f"{out}/calls", K.CALL_KEY)
-    append_new(landed.where(F.col("status") == "invalid"), f"{out}/quarantine", K.CALL_KEY)
-    return read_back(calls.sparkSession, f"{out}/calls", landed)
+    spark = calls.sparkSession
+    append_new(K.land(calls), f"{out}/calls", K.CALL_KEY)
+    table = spark.read.schema(K.LANDED_STORED).parquet(f"{out}/calls")
+    append_new(table.where(F.col("status") == "invalid"), f"{out}/quarantine", K.CALL_KEY)
+    return table.select(*K.LANDED.fieldNames())
 
 
 def land_judge_calls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
