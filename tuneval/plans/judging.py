@@ -182,3 +182,15 @@ def append_call_log(calls: DataFrame, path: str) -> DataFrame:
 def write_call_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Append every judge call attempt, raw reply or error included, to the durable call log."""
     return append_call_log(Tables(spark, root).judge_calls, path or work_dir(spark, "call_log", root))
+
+
+def retry_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and judge: the token budget taken by failed attempts (reported usage, else the
+    throttle's estimate) against all attempts: what retries cost."""
+    a = _attempts(spark, root, "run_id", "judge", "tokens", "prompt_chars", "max_tokens", "error")
+    u, failed = J.tokens_used(), F.col("error").isNotNull()
+    out = a.groupBy("run_id", "judge").agg(
+        F.count_if(failed).alias("n_failed"),
+        F.coalesce(F.sum(F.when(failed, u)), F.lit(0)).cast("long").alias("tokens_failed"),
+        F.sum(u).cast("long").alias("tokens_total"))
+    return out.withColumn("failed_share", F.col("tokens_failed") / F.col("tokens_total"))

@@ -14,6 +14,7 @@ from tuneval.functions.numeric import round_half_up
 from tuneval.functions.text import first_code_points
 from tuneval.operators import cases as C
 from tuneval.operators.datasets import context_coverage, run_metrics
+from tuneval.operators.dedupe import drop_copies
 from tuneval.operators.ranking import rank_within, top_k
 from tuneval.operators.scores import (CORRECTNESS, DEFAULT_THRESHOLD, effective_scores,
                                       merge_attempts, summarize)
@@ -408,3 +409,19 @@ def _verdicts(t: Tables) -> DataFrame:
 def verdict(spark: SparkSession, root: str) -> DataFrame:
     """Each tuned run's change in mean correctness, labelled significant, moderate or marginal."""
     return _verdicts(Tables(spark, root))
+
+
+def judge_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and metric: how often a case was scored successfully more than once, and how far
+    the repeated scores of one case spread (a measure of the judge's repeatability)."""
+    ok = drop_copies(Tables(spark, root).metric_scores.where(F.col("score").isNotNull())
+                     .select("run_id", "row_id", "metric", "attempt", "score"))
+    per_key = ok.groupBy("run_id", "row_id", "metric").agg(
+        F.count(F.lit(1)).alias("n_ok"), (F.max("score") - F.min("score")).alias("spread"))
+    repeated = F.col("n_ok") > 1
+    return per_key.groupBy("run_id", "metric").agg(
+        F.count(F.lit(1)).alias("n_cases"),
+        F.count_if(repeated).alias("n_repeated"),
+        F.count_if(repeated & (F.col("spread") > 0)).alias("n_disagreeing"),
+        F.avg(F.when(repeated, F.col("spread"))).alias("mean_spread"),
+        F.max(F.when(repeated, F.col("spread"))).alias("max_spread"))
