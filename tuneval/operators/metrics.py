@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tuneval.functions.text import strip_ws
 from tuneval.operators.calls import distinct_attempts, with_reply_status
+from tuneval.operators.joins import per_run_table
 from tuneval.operators.scores import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY
 
 JSON_ONLY = "Answer with one JSON object and nothing else."
@@ -42,7 +43,7 @@ def metric_requests(cases: DataFrame, active: DataFrame, judge: str,
     ``active``: run_id, metric, reply_schema, rubric (null for metrics without one).
     """
     c = cases.withColumn("context", F.coalesce(F.array_join("retrieval_context", "\n"), F.lit("")))
-    j = c.join(active, "run_id")
+    j = c.join(per_run_table(active), "run_id")
     statements, target = F.lit(None).cast("array<string>"), F.lit(None).cast("string")
     for metric, (src, tgt) in STATEMENT_TARGETS.items():
         statements = F.when(F.col("metric") == metric, sentences(F.col(src))).otherwise(statements)

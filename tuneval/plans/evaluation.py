@@ -24,6 +24,7 @@ from tuneval.operators.model_calls import call_judge as send_requests
 from tuneval.operators.model_calls import generate
 from tuneval.operators.scores import CORRECTNESS, RELEVANCY, effective_scores, summarize
 from tuneval.operators.tokens import decode_column
+from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within
 from tuneval.plans.checkpoints import append_progress, land_lines, pending, progress_lines
 from tuneval.plans.intake import sample_eval
@@ -213,7 +214,7 @@ def resume_scoring(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JU
     fresh = _score_runs(spark, root, None, spec, generations=gens, name="resume_scoring_scores")
     base = existing.groupBy("run_id").agg(F.max("line_no").alias("base"))
     new_lines = rank_within(progress_lines(gens, fresh, t.qa_rows), ["run_id"], [F.col("row_id")], "n", base=1)
-    numbered = (new_lines.join(base, "run_id", "left")
+    numbered = (new_lines.join(per_run_table(base), "run_id", "left")
                 .select("run_id", (F.coalesce("base", F.lit(0)) + F.col("n")).alias("line_no"), "line"))
     out = work_dir(spark, "resume_scoring", root)
     append_new(existing.select("run_id", "line_no", "line"), f"{out}/lines", ["run_id", "line_no"])

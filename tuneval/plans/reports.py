@@ -15,6 +15,7 @@ from tuneval.functions.text import first_code_points
 from tuneval.operators import cases as C
 from tuneval.operators.datasets import context_coverage, run_metrics
 from tuneval.operators.dedupe import drop_copies
+from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within, top_k
 from tuneval.operators.scores import (CORRECTNESS, DEFAULT_THRESHOLD, effective_scores,
                                       merge_attempts, summarize)
@@ -171,8 +172,7 @@ def expand_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _expand(t: Tables) -> DataFrame:
     active = run_metrics(t.runs, t.qa_rows, t.metric_defs)
-    # At most runs x metrics rows: bounded by the two dimension tables.
-    return C.run_cases(t.generations).join(F.broadcast(active), "run_id")
+    return C.run_cases(t.generations).join(per_run_table(active), "run_id")
 
 
 def missing_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def _test_cases(generations: DataFrame, qa_rows: DataFrame, runs: DataFrame) ->
     run_ctx = runs.select("run_id", "dataset").join(cov, "dataset", "left").select("run_id", "has_context")
     qa = C.qa_by_row(qa_rows.select("row_id", "question", "answer", "context"))
     ctx_ok = F.coalesce(F.col("has_context"), F.lit(False)) & F.col("context").isNotNull() & (F.length("context") > 0)
-    return (ans.join(run_ctx, "run_id", "left").join(qa, "row_id", "left")
+    return (ans.join(per_run_table(run_ctx), "run_id", "left").join(qa, "row_id", "left")
             .select("run_id", "row_id",
                     F.coalesce("question", F.lit("")).alias("input"),
                     F.coalesce("gen_answer", F.lit("")).alias("actual_output"),
@@ -277,7 +277,7 @@ def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     pool = _passing_pool(Tables(spark, root))
     sizes = pool.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_passing"))
     best = top_k(pool, ["run_id"], [F.col("correctness").desc(), F.col("row_id")], k)
-    return (best.join(sizes, "run_id")
+    return (best.join(per_run_table(sizes), "run_id")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
                     "baseline_answer", "finetuned_answer", "relevancy", "correctness", "n_passing"))
 
@@ -290,7 +290,7 @@ def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     sizes = tuned.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_cases"))
     worst = top_k(tuned, ["run_id"], [F.col("correctness"), F.col("row_id")], k)
     qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
-    return (worst.join(sizes, "run_id").join(qa, "row_id", "left")
+    return (worst.join(per_run_table(sizes), "run_id").join(qa, "row_id", "left")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness", "n_cases"))
 

@@ -2,15 +2,13 @@
 
 Landing appends each attempt once (keys already landed are skipped), so restarts and
 re-delivered rows add nothing. The audit keeps a store of distinct attempts partitioned by
-UTC day; a micro-batch recomputes the audit only for the days its rows can affect (their own
-day, and the next day for rows in a day's last minute), so a row that arrives hours late
+hour; a micro-batch recomputes the audit only for the hours its rows can affect (their own
+hour, and the next hour for rows in an hour's last minute), so a row that arrives hours late
 revises exactly the audit rows whose 60 s window it falls in.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +24,7 @@ AUDIT = T.StructType([
     T.StructField("request_id", T.StringType()), T.StructField("attempt", T.IntegerType()),
     T.StructField("judge", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("calls_before", T.LongType()), T.StructField("tokens_before", T.LongType()),
-    T.StructField("over_budget", T.BooleanType()), T.StructField("day", T.DateType()),
+    T.StructField("over_budget", T.BooleanType()), T.StructField("hour", T.LongType()),
 ])
 
 
@@ -41,31 +39,48 @@ def stream_landing(spark: SparkSession, landing: str, out: str, checkpoint: str,
     return spark.read.schema(K.LANDED).parquet(f"{out}/calls").select(*K.LANDED.fieldNames())
 
 
-def affected_days(batch: DataFrame) -> list[dt.date]:
-    """UTC days whose audit a batch can change: each row's day, and the next day for rows in a
-    day's last minute. One value per day, so the list stays small."""
-    day = F.to_date("ts")
-    next_day = F.when(F.col("ts") >= F.to_timestamp(F.date_add(day, 1)) - F.expr("INTERVAL 60 SECONDS"),
-                      F.date_add(day, 1))
-    days = batch.select(F.explode(F.array_compact(F.array(day, next_day))).alias("d")).distinct()
-    return sorted(r["d"] for r in days.collect())
+HOUR_US = 3_600_000_000
+LAST_MINUTE_US = HOUR_US - 60_000_000
+
+
+def hour_of(ts: str = "ts"):
+    """Hours since the epoch (UTC) of a timestamp column: the audit's partition key."""
+    return F.floor(F.unix_micros(ts) / F.lit(HOUR_US)).cast("long")
+
+
+def in_last_minute(ts: str = "ts"):
+    """True for timestamps in the last 60 s of their hour."""
+    return F.pmod(F.unix_micros(ts), F.lit(HOUR_US)) >= F.lit(LAST_MINUTE_US)
+
+
+def affected_hours(attempts: DataFrame) -> list[int]:
+    """Hours whose audit a batch can change: each row's hour, and the next hour for rows in an
+    hour's last minute (their 60 s window reaches into it). One value per hour, so it stays small."""
+    h = hour_of()
+    nxt = F.when(in_last_minute(), h + 1)
+    hours = attempts.select(F.explode(F.array_compact(F.array(h, nxt))).alias("h")).distinct()
+    return sorted(r["h"] for r in hours.collect())
 
 
 def update_audit(batch: DataFrame, store: str, audit: str, rpm: int, tpm: int, safety: float) -> None:
-    """Add a batch's attempts to the store and recompute the audit of the days they affect."""
+    """Add a batch's attempts to the store and recompute the audit of the hours they affect.
+
+    The store and the audit are partitioned by hour; only the affected hours, plus the last
+    minute of each preceding hour as window context, are read, and only the affected hours of
+    the audit are rewritten.
+    """
     spark = batch.sparkSession
-    attempts = K.distinct_attempts(batch, STORE_COLUMNS).withColumn("day", F.to_date("ts"))
-    days = affected_days(attempts)
-    if not days:
+    attempts = K.distinct_attempts(batch, STORE_COLUMNS).withColumn("hour", hour_of())
+    hours = affected_hours(attempts)
+    if not hours:
         return
-    append_new(attempts, store, K.CALL_KEY, partition_by=["day"])
-    previous = sorted({d - dt.timedelta(days=1) for d in days} - set(days))
-    last_minute = F.col("ts") >= F.to_timestamp(F.date_add("day", 1)) - F.expr("INTERVAL 60 SECONDS")
+    append_new(attempts, store, K.CALL_KEY, partition_by=["hour"])
+    previous = sorted({h - 1 for h in hours} - set(hours))
     rows = (spark.read.schema(attempts.schema).parquet(store)
-            .where(F.col("day").isin(days) | (F.col("day").isin(previous) & last_minute)))
+            .where(F.col("hour").isin(hours) | (F.col("hour").isin(previous) & in_last_minute())))
     result = (K.rolling_usage(rows, rpm, tpm, safety)
-              .withColumn("day", F.to_date("ts")).where(F.col("day").isin(days)))
-    overwrite_partitions(result, audit, ["day"])
+              .withColumn("hour", hour_of()).where(F.col("hour").isin(hours)))
+    overwrite_partitions(result, audit, ["hour"])
 
 
 def stream_budget(spark: SparkSession, landing: str, store: str, audit: str, checkpoint: str,
@@ -77,4 +92,4 @@ def stream_budget(spark: SparkSession, landing: str, store: str, audit: str, che
 
     run_available(landing_stream(spark, landing, "judge_calls", files_per_batch), handle, checkpoint,
                   "call_budget")
-    return spark.read.schema(AUDIT).parquet(audit).drop("day")
+    return spark.read.schema(AUDIT).parquet(audit).drop("hour")
