@@ -1,4 +1,9 @@
-"""Stage-three comparison: for each tuned run with a baseline, every report and the verdict."""
+"""Stage-three comparison: for each tuned run with a baseline, every report and the verdict.
+
+The per-case table (chosen answer, relevancy and correctness for every run and case) is
+computed once, written, and every artefact is derived from the written table, so the raw
+generations and scores are aggregated once however many reports are produced.
+"""
 
 from __future__ import annotations
 
@@ -21,21 +26,22 @@ def deltas_with_verdict(deltas: DataFrame) -> DataFrame:
         "tuned_pass_rate", "avg_change", "relative_change_percent", "pass_rate_change", "verdict")
 
 
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def compare_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write paired answers, triage, best and worst cases and the delta report; return deltas and verdicts."""
     out = out or work_dir(spark, "compare_runs", root)
-    artifacts = {
-        "paired_answers": (reports.pair_runs(spark, root), ["tuned_run_id"]),
-        "triage": (reports.triage(spark, root), ["run_id"]),
-        "triage_counts": (reports.triage_counts(spark, root), None),
-        "best_cases": (reports.best_cases(spark, root), None),
-        "worst_cases": (reports.worst_cases(spark, root), None),
-    }
-    for name, (df, partition_by) in artifacts.items():
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{out}/{name}")
-    report = deltas_with_verdict(reports._delta_report(Tables(spark, root)))
-    report.write.mode("overwrite").parquet(f"{out}/delta_report")
-    return spark.read.schema(report.schema).parquet(f"{out}/delta_report")
+    t = Tables(spark, root)
+    cases = _write(reports._case_table(t), f"{out}/cases")
+    _write(reports.pairs_of(cases, t.runs, t.qa_rows), f"{out}/paired_answers", ["tuned_run_id"])
+    triaged = _write(reports._triage(t.runs, cases.drop("answer")).drop("answer"), f"{out}/triage", ["run_id"])
+    _write(reports._triage_counts(triaged), f"{out}/triage_counts")
+    _write(reports.best_of(reports.passing_pool(cases, t.runs, t.qa_rows)), f"{out}/best_cases")
+    _write(reports.worst_of(cases, t.runs, t.qa_rows), f"{out}/worst_cases")
+    return _write(deltas_with_verdict(reports._delta_report(t)), f"{out}/delta_report")

@@ -255,26 +255,34 @@ def inspect_cluster(spark: SparkSession, root: str, cluster: str = "B", k: int =
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness"))
 
 
-def _passing_pool(t: Tables, min_score: float = PASSING_MIN) -> DataFrame:
-    rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=True)
-    pairs = C.tuned_pairs(t.runs)
-    tuned = (rc.join(pairs, rc["run_id"] == pairs["tuned_run_id"])
+def _case_table(t: Tables) -> DataFrame:
+    """Per run and case: chosen answer, relevancy and correctness (0.0 when missing)."""
+    return C.relevancy_correctness(t.generations, t.metric_scores, with_answer=True)
+
+
+def _qa_text(qa_rows: DataFrame) -> DataFrame:
+    return C.qa_by_row(qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
+
+
+def passing_pool(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, min_score: float = PASSING_MIN) -> DataFrame:
+    """Tuned runs' cases with correctness >= ``min_score`` and both runs' answers, from a case table."""
+    pairs = C.tuned_pairs(runs)
+    tuned = (cases.join(pairs, cases["run_id"] == pairs["tuned_run_id"])
              .where(F.col("correctness") >= F.lit(min_score)).drop("tuned_run_id"))
-    base = rc.select(F.col("run_id").alias("baseline_run_id"), "row_id", F.col("answer").alias("baseline_answer"))
-    qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
-    return (tuned.join(base, ["baseline_run_id", "row_id"], "left").join(qa, "row_id", "left")
+    base = cases.select(F.col("run_id").alias("baseline_run_id"), "row_id", F.col("answer").alias("baseline_answer"))
+    return (tuned.join(base, ["baseline_run_id", "row_id"], "left").join(_qa_text(qa_rows), "row_id", "left")
             .select("run_id", "row_id", "question", "expected_answer", "baseline_answer",
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness"))
 
 
 def passing_cases(spark: SparkSession, root: str) -> DataFrame:
     """Tuned runs' cases with correctness >= 0.60, with all answers and both scores."""
-    return _passing_pool(Tables(spark, root))
+    t = Tables(spark, root)
+    return passing_pool(_case_table(t), t.runs, t.qa_rows)
 
 
-def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
-    """Each tuned run's top k passing cases by correctness, with the number that passed."""
-    pool = _passing_pool(Tables(spark, root))
+def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The top k of each run's passing pool by correctness, with the pool's size."""
     sizes = pool.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_passing"))
     best = top_k(pool, ["run_id"], [F.col("correctness").desc(), F.col("row_id")], k)
     return (best.join(per_run_table(sizes), "run_id")
@@ -282,27 +290,37 @@ def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
                     "baseline_answer", "finetuned_answer", "relevancy", "correctness", "n_passing"))
 
 
-def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
-    """Each tuned run's k lowest-correctness cases, with the run's case count."""
+def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's top k passing cases by correctness, with the number that passed."""
     t = Tables(spark, root)
-    rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=True)
-    tuned = rc.join(t.runs.where(F.col("kind") == "tuned").select("run_id"), "run_id")
+    return best_of(passing_pool(_case_table(t), t.runs, t.qa_rows), k)
+
+
+def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's k lowest-correctness cases from a case table, with the run's case count."""
+    tuned = cases.join(runs.where(F.col("kind") == "tuned").select("run_id"), "run_id")
     sizes = tuned.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_cases"))
     worst = top_k(tuned, ["run_id"], [F.col("correctness"), F.col("row_id")], k)
-    qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
-    return (worst.join(per_run_table(sizes), "run_id").join(qa, "row_id", "left")
+    return (worst.join(per_run_table(sizes), "run_id").join(_qa_text(qa_rows), "row_id", "left")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness", "n_cases"))
 
 
+def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's k lowest-correctness cases, with the run's case count."""
+    t = Tables(spark, root)
+    return worst_of(_case_table(t), t.runs, t.qa_rows, k)
+
+
 def pair_runs(spark: SparkSession, root: str) -> DataFrame:
     """Each baseline answer beside the tuned run's answer to the same case, with question and context."""
     t = Tables(spark, root)
-    return _pair_runs(t.runs, t.generations, t.qa_rows)
+    return pairs_of(C.chosen_answers(t.generations), t.runs, t.qa_rows)
 
 
-def _pair_runs(runs: DataFrame, generations: DataFrame, qa_rows: DataFrame) -> DataFrame:
-    ans = C.chosen_answers(generations).drop("new_tokens")
+def pairs_of(answers: DataFrame, runs: DataFrame, qa_rows: DataFrame) -> DataFrame:
+    """Baseline and tuned answers side by side from a table of (run_id, row_id, answer)."""
+    ans = answers.select("run_id", "row_id", "answer")
     pairs = C.tuned_pairs(runs)
     base = (ans.join(pairs, ans["run_id"] == pairs["baseline_run_id"])
             .select("tuned_run_id", "row_id", F.col("answer").alias("baseline_answer")))
