@@ -93,7 +93,7 @@ def summary_documents(runs: DataFrame, generations: DataFrame, metric_scores: Da
                    F.coalesce("metrics", F.create_map().cast("map<string,struct<avg_score:double,pass_rate:double,n:bigint>>")).alias("metrics"),
                    "per_case")
     return (facts.join(metrics, "run_id", "left").join(per_case, "run_id", "left")
-            .select("run_id", F.to_json(doc).alias("report")))
+            .select("run_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("report")))
 
 
 def write_summary_documents(docs: DataFrame, path: str) -> DataFrame:
