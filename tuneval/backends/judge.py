@@ -48,11 +48,12 @@ def words(text: str | None) -> set[str]:
 @dataclass(frozen=True)
 class JudgeSpec:
     """Which judge to use: 'overlap' or 'replay' (stand-ins), with the share of a statement's
-    words that must occur in the target for an overlap 'yes'."""
+    words that must occur in the target for an overlap 'yes'. The default makes about half of
+    the stand-in answers pass relevancy, so every triage cluster is populated."""
 
     kind: str = "overlap"
     name: str = "overlap-judge"
-    yes_share: float = 0.3
+    yes_share: float = 0.05
 
 
 class OverlapJudge:
