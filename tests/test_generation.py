@@ -1,0 +1,29 @@
+"""Generation with the stand-in generator: decoded answers, the new-token cap, failure isolation."""
+
+import hashlib
+
+from tests.tables import qa, run, write_tables
+from tests.test_judging_flow import METRIC_DEFS, TEMPLATES
+from tuneval.plans import evaluation
+
+
+def expected_prefix(answer, row_id, floor):
+    h = int(hashlib.md5(f"42:{row_id}".encode()).hexdigest()[:8], 16)
+    return answer[: len(answer) * (floor + h % 51) // 100]
+
+
+def test_answers_are_decoded_prefixes_under_the_cap(spark, tmp_path):
+    long_answer = " ".join(["Torque the caliper bolts and test again."] * 200)
+    # Made-up golden rows: ordinary answers, one very long answer, one without an answer.
+    rows = [qa(i, question=f"Question {i}?", answer=f"Replace part {i} and check the fuse.") for i in range(5)]
+    rows += [qa(10, question="Long?", answer=long_answer), qa(11, question="None?", answer=None)]
+    r = run("b", "baseline")
+    r["max_new_tokens"] = 64
+    root = write_tables(spark, tmp_path, runs=[r], qa_rows=rows, metric_defs=METRIC_DEFS, chat_templates=TEMPLATES)
+    got = {x["row_id"]: x for x in evaluation.generate_answers(spark, root).collect()}
+    assert set(got) == {0, 1, 2, 3, 4, 10, 11}
+    for i in range(5):
+        want = expected_prefix(f"Replace part {i} and check the fuse.", i, 30).strip()
+        assert got[i]["generated_answer"] == want and got[i]["error"] is None
+    assert got[10]["new_tokens"] == 64 and long_answer.startswith(got[10]["generated_answer"])
+    assert got[11]["generated_answer"] is None and "reference" in got[11]["error"]

@@ -27,7 +27,7 @@ from tuneval.operators.tokens import decode_column
 from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within
 from tuneval.plans.checkpoints import append_progress, land_lines, pending, progress_lines
-from tuneval.plans.intake import sample_eval
+from tuneval.plans.intake import SAMPLE_N, sample_eval
 from tuneval.plans.reports import _test_cases
 from tuneval.plans.storage import answer_records, summary_documents, write_answer_records, write_summary_documents
 from tuneval.session import fresh_dir, work_dir
@@ -73,12 +73,22 @@ def answer_cases(spark: SparkSession, root: str, runs: DataFrame, cases: DataFra
     return spark.read.parquet(path)
 
 
+def run_samples(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
+    """(run_id, row_id): each run's seeded sample of its dataset's golden cases, ``sample_n`` of them
+    (54 when unset). The draw is the same for every run of a dataset; runs differ only in how many
+    of its first draws they take."""
+    largest = runs.agg(F.max(F.coalesce("sample_n", F.lit(SAMPLE_N)))).first()[0] or SAMPLE_N
+    draws = sample_eval(spark, root, n=int(largest))
+    quota = runs.select("run_id", "dataset", F.coalesce("sample_n", F.lit(SAMPLE_N)).alias("quota"))
+    return (draws.join(per_run_table(quota), "dataset").where(F.col("draw") <= F.col("quota"))
+            .select("run_id", "row_id"))
+
+
 def generate_answers(spark: SparkSession, root: str) -> DataFrame:
     """Answer each evaluation run's sampled golden cases: at most the run's new-token cap per answer."""
     t = Tables(spark, root)
     runs = t.runs.where(F.col("kind").isin(*EVAL_KINDS))
-    sample = sample_eval(spark, root).select("dataset", "row_id")
-    cases = runs.select("run_id", "dataset").join(sample, "dataset").select("run_id", "row_id")
+    cases = run_samples(spark, root, runs)
     return answer_cases(spark, root, runs, cases, out=work_dir(spark, "generated_answers", root)).select(
         "run_id", "row_id", "question", "expected_answer", "context", "generated_answer", "prompt_tokens",
         "new_tokens", "error")
@@ -228,8 +238,7 @@ def evaluate_baseline(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN
     progress lines and the summary report; return the run's metric summary."""
     t = Tables(spark, root)
     runs = t.runs.where(F.col("kind") == "baseline")
-    sample = sample_eval(spark, root).select("dataset", "row_id")
-    cases = runs.select("run_id", "dataset").join(sample, "dataset").select("run_id", "row_id")
+    cases = run_samples(spark, root, runs)
     out = work_dir(spark, "evaluate_baseline", root)
     answers = answer_cases(spark, root, runs, cases, out=f"{out}/generated")
     gens = answers.select("run_id", "row_id", "generated_answer", "prompt_tokens", "new_tokens",
