@@ -53,17 +53,24 @@ def generate(df: DataFrame, gen_spec: gen.GeneratorSpec, tok_spec: tok.Tokenizer
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, t = gen.load(gen_spec), tok.load(tok_spec)
         for pdf in batches:
-            prompts = pdf["prompt"].tolist()
-            encoded = t.encode([p or "" for p in prompts])
-            rows = []
-            for i, (_, rec) in enumerate(pdf.iterrows()):
-                prompt_ids = list(encoded[i][0])[:max_input]
+            prompt_ids = [list(ids)[:max_input] for ids, _ in t.encode([p or "" for p in pdf["prompt"]])]
+            refs = pdf["expected_answer"] if "expected_answer" in pdf else [None] * len(pdf)
+            texts, errors = [], []
+            for prompt, ref, key in zip(pdf["prompt"], refs, pdf["row_id"]):
                 try:
-                    text = model.generate([rec["prompt"]], [rec.get("expected_answer")], [rec["row_id"]])[0]
-                    new_ids = list(t.encode([text])[0][0])[:max_new_tokens]
-                    rows.append((prompt_ids + new_ids, len(prompt_ids), len(new_ids), None))
+                    texts.append(model.generate([prompt], [None if pd.isna(ref) else ref], [key])[0])
+                    errors.append(None)
                 except Exception as exc:
-                    rows.append((None, len(prompt_ids), None, f"{type(exc).__name__}: {exc}"))
+                    texts.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            new_ids = iter(t.encode([x for x in texts if x is not None]))
+            rows = []
+            for ids, text, error in zip(prompt_ids, texts, errors):
+                if error is not None:
+                    rows.append((None, len(ids), None, error))
+                    continue
+                new = list(next(new_ids)[0])[:max_new_tokens]
+                rows.append((ids + new, len(ids), len(new), None))
             extra = pd.DataFrame(rows, columns=[f.name for f in GENERATED.fields], index=pdf.index)
             yield pd.concat([pdf[names], extra], axis=1)
 
