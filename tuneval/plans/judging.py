@@ -129,7 +129,9 @@ def judge_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per judge and UTC day: attempts and the share that failed, by rate limit and other error."""
     a = _attempts(spark, root, "judge", "ts", "error")
     cls = J.error_class("error")
-    out = a.groupBy("judge", F.to_date("ts").alias("day")).agg(
+    # The UTC calendar day, whatever the session's time zone: days since the epoch.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86_400)).cast("int"))
+    out = a.groupBy("judge", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.count_if(cls == J.RATE_LIMIT).alias("n_rate_limited"),
         F.count_if(cls == J.OTHER).alias("n_other"))
