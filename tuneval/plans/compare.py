@@ -38,10 +38,10 @@ def compare_runs(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Write paired answers, triage, best and worst cases and the delta report; return deltas and verdicts."""
     out = out or work_dir(spark, "compare_runs", root)
     t = Tables(spark, root)
-    cases = _write(reports._case_table(t), f"{out}/cases")
+    cases = _write(reports.case_table(t), f"{out}/cases")
     _write(reports.pairs_of(cases, t.runs, t.qa_rows), f"{out}/paired_answers", ["tuned_run_id"])
-    triaged = _write(reports._triage(t.runs, cases.drop("answer")).drop("answer"), f"{out}/triage", ["run_id"])
-    _write(reports._triage_counts(triaged), f"{out}/triage_counts")
+    triaged = _write(reports.triage_of(t.runs, cases.drop("answer")).drop("answer"), f"{out}/triage", ["run_id"])
+    _write(reports.cluster_counts(triaged), f"{out}/triage_counts")
     _write(reports.best_of(reports.passing_pool(cases, t.runs, t.qa_rows)), f"{out}/best_cases")
     _write(reports.worst_of(cases, t.runs, t.qa_rows), f"{out}/worst_cases")
-    return _write(deltas_with_verdict(reports._delta_report(t)), f"{out}/delta_report")
+    return _write(deltas_with_verdict(reports.deltas(t)), f"{out}/delta_report")

@@ -28,7 +28,7 @@ from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within
 from tuneval.plans.checkpoints import append_progress, land_lines, pending, progress_lines
 from tuneval.plans.intake import SAMPLE_N, sample_eval
-from tuneval.plans.reports import _test_cases
+from tuneval.plans.reports import judge_inputs
 from tuneval.plans.storage import answer_records, summary_documents, write_answer_records, write_summary_documents
 from tuneval.session import fresh_dir, work_dir
 from tuneval.sources.sinks import append_new, existing_table
@@ -140,7 +140,7 @@ def _score_runs(spark: SparkSession, root: str, metrics: tuple[str, ...] | None,
     t = Tables(spark, root)
     runs = t.runs
     gens = generations if generations is not None else t.generations
-    cases = _test_cases(gens, t.qa_rows, runs)
+    cases = judge_inputs(gens, t.qa_rows, runs)
     active = run_metrics(runs, t.qa_rows, t.metric_defs).join(
         t.metric_defs.select("metric", "reply_schema", "rubric"), "metric")
     if metrics:

@@ -101,13 +101,14 @@ def select_metrics(spark: SparkSession, root: str) -> DataFrame:
     return dataset_metrics(coverage_of(t.qa_rows), t.metric_defs)
 
 
-def _split_rows(qa_rows: DataFrame, *splits: str) -> DataFrame:
+def split_rows(qa_rows: DataFrame, *splits: str) -> DataFrame:
+    """One row per row_id of the given splits."""
     return qa_by_row(qa_rows.where(F.col("split").isin(*splits)))
 
 
 def sample_eval(spark: SparkSession, root: str, n: int = SAMPLE_N, seed: int = DEFAULT_SEED) -> DataFrame:
     """The seeded evaluation sample: per dataset the n golden rows with the smallest md5 key."""
-    golden = _split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split"), GOLDEN)
+    golden = split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split"), GOLDEN)
     keyed = golden.withColumn("k", seeded_key("row_id", seed))
     return (top_k(keyed, ["dataset"], [F.col("k"), F.col("row_id")], n, "draw")
             .select("dataset", "row_id", F.col("draw").cast("int").alias("draw")))
@@ -116,7 +117,7 @@ def sample_eval(spark: SparkSession, root: str, n: int = SAMPLE_N, seed: int = D
 def sample_eval_by_category(spark: SparkSession, root: str, quota: int = CATEGORY_QUOTA,
                             seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded sample with a quota of golden rows from each repair category of each dataset."""
-    golden = _split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split", "category"), GOLDEN)
+    golden = split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split", "category"), GOLDEN)
     keyed = golden.where(F.col("category").isNotNull()).withColumn("k", seeded_key("row_id", seed))
     return (top_k(keyed, ["dataset", "category"], [F.col("k"), F.col("row_id")], quota, "draw")
             .select("dataset", "category", "row_id", F.col("draw").cast("int").alias("draw")))
@@ -130,7 +131,7 @@ def shuffle_positions(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def shuffle_train(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every training row with its seeded shuffle position within its dataset."""
-    train = _split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split"), TRAIN)
+    train = split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split"), TRAIN)
     return shuffle_positions(train, seed).select("dataset", "row_id", "position")
 
 
@@ -184,5 +185,5 @@ def ingest_qa_dataset(spark: SparkSession, root: str, out: str | None = None) ->
 
 def valid_sft_rows(qa_rows: DataFrame) -> DataFrame:
     """Distinct train and validation rows whose stripped question and answer are non-empty."""
-    rows = _split_rows(qa_rows.select("row_id", "dataset", "split", "question", "answer"), TRAIN, VALIDATION)
+    rows = split_rows(qa_rows.select("row_id", "dataset", "split", "question", "answer"), TRAIN, VALIDATION)
     return rows.where(has_text("question") & has_text("answer"))

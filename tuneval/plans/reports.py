@@ -88,10 +88,11 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per evaluation run: model, dataset, judge, threshold, cases, and cases whose every score failed."""
     t = Tables(spark, root)
-    return _run_summary(t.runs, t.generations, t.metric_scores)
+    return run_facts(t.runs, t.generations, t.metric_scores)
 
 
-def _run_summary(runs: DataFrame, generations: DataFrame, metric_scores: DataFrame) -> DataFrame:
+def run_facts(runs: DataFrame, generations: DataFrame, metric_scores: DataFrame) -> DataFrame:
+    """Per evaluation run with cases: run facts, case count, and cases whose every score failed."""
     g = generations.select("run_id", "row_id", F.lit(True).alias("is_case"),
                            F.lit(False).alias("has_row"), F.lit(False).alias("ok"))
     s = metric_scores.select("run_id", "row_id", F.lit(False).alias("is_case"),
@@ -111,10 +112,11 @@ def _run_summary(runs: DataFrame, generations: DataFrame, metric_scores: DataFra
 def per_case_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per run and case: the question's first 100 characters and a map of its scores at 3 places."""
     t = Tables(spark, root)
-    return _per_case_scores(t.generations, t.metric_scores, t.qa_rows)
+    return case_score_maps(t.generations, t.metric_scores, t.qa_rows)
 
 
-def _per_case_scores(generations: DataFrame, metric_scores: DataFrame, qa_rows: DataFrame) -> DataFrame:
+def case_score_maps(generations: DataFrame, metric_scores: DataFrame, qa_rows: DataFrame) -> DataFrame:
+    """Per run and case: the question's first 100 code points and a map of scores at 3 places."""
     eff = effective_scores(metric_scores)
     g = generations.select("run_id", "row_id", F.lit(True).alias("is_case"),
                            F.lit(None).cast("string").alias("metric"), F.lit(None).cast("double").alias("score"))
@@ -189,10 +191,11 @@ def missing_scores(spark: SparkSession, root: str) -> DataFrame:
 def build_test_cases(spark: SparkSession, root: str) -> DataFrame:
     """The judge's input per run and case: question, answer, expected answer, optional context list."""
     t = Tables(spark, root)
-    return _test_cases(t.generations, t.qa_rows, t.runs)
+    return judge_inputs(t.generations, t.qa_rows, t.runs)
 
 
-def _test_cases(generations: DataFrame, qa_rows: DataFrame, runs: DataFrame) -> DataFrame:
+def judge_inputs(generations: DataFrame, qa_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and case: question, answer, expected answer, and a context list when enabled."""
     ans = C.chosen_answers(generations).select("run_id", "row_id", F.col("answer").alias("gen_answer"))
     cov = context_coverage(qa_rows).select("dataset", "has_context")
     run_ctx = runs.select("run_id", "dataset").join(cov, "dataset", "left").select("run_id", "has_context")
@@ -214,7 +217,8 @@ def attach_scores(spark: SparkSession, root: str) -> DataFrame:
     return C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False)
 
 
-def _triage(runs: DataFrame, rc: DataFrame) -> DataFrame:
+def triage_of(runs: DataFrame, rc: DataFrame) -> DataFrame:
+    """Tuned runs' cases of a case table with their cluster (A, B or C) at the run's threshold."""
     tuned = runs.where(F.col("kind") == "tuned").select(
         "run_id", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("t"))
     r, c, th = F.col("relevancy"), F.col("correctness"), F.col("t")
@@ -227,17 +231,18 @@ def triage(spark: SparkSession, root: str) -> DataFrame:
     """Tuned runs' cases in clusters: A both pass, B only relevancy passes, C everything else."""
     t = Tables(spark, root)
     rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False)
-    return _triage(t.runs, rc).select("run_id", "row_id", "relevancy", "correctness", "cluster")
+    return triage_of(t.runs, rc).select("run_id", "row_id", "relevancy", "correctness", "cluster")
 
 
 def triage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per tuned run: cases per triage cluster, zeros included, and the total."""
     t = Tables(spark, root)
     rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False)
-    return _triage_counts(_triage(t.runs, rc))
+    return cluster_counts(triage_of(t.runs, rc))
 
 
-def _triage_counts(triaged: DataFrame) -> DataFrame:
+def cluster_counts(triaged: DataFrame) -> DataFrame:
+    """Per run: cases in each triage cluster, zeros included, and the total."""
     cl = F.col("cluster")
     return triaged.groupBy("run_id").agg(
         F.count_if(cl == "A").alias("n_a"), F.count_if(cl == "B").alias("n_b"),
@@ -248,14 +253,14 @@ def inspect_cluster(spark: SparkSession, root: str, cluster: str = "B", k: int =
     """The first k cases (by row_id, not score) of one triage cluster of each tuned run."""
     t = Tables(spark, root)
     rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=True)
-    picked = top_k(_triage(t.runs, rc).where(F.col("cluster") == cluster), ["run_id"], [F.col("row_id")], k)
+    picked = top_k(triage_of(t.runs, rc).where(F.col("cluster") == cluster), ["run_id"], [F.col("row_id")], k)
     qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
     return (picked.join(qa, "row_id", "left")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness"))
 
 
-def _case_table(t: Tables) -> DataFrame:
+def case_table(t: Tables) -> DataFrame:
     """Per run and case: chosen answer, relevancy and correctness (0.0 when missing)."""
     return C.relevancy_correctness(t.generations, t.metric_scores, with_answer=True)
 
@@ -278,7 +283,7 @@ def passing_pool(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, min_scor
 def passing_cases(spark: SparkSession, root: str) -> DataFrame:
     """Tuned runs' cases with correctness >= 0.60, with all answers and both scores."""
     t = Tables(spark, root)
-    return passing_pool(_case_table(t), t.runs, t.qa_rows)
+    return passing_pool(case_table(t), t.runs, t.qa_rows)
 
 
 def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -293,7 +298,7 @@ def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
 def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's top k passing cases by correctness, with the number that passed."""
     t = Tables(spark, root)
-    return best_of(passing_pool(_case_table(t), t.runs, t.qa_rows), k)
+    return best_of(passing_pool(case_table(t), t.runs, t.qa_rows), k)
 
 
 def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -309,7 +314,7 @@ def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP
 def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's k lowest-correctness cases, with the run's case count."""
     t = Tables(spark, root)
-    return worst_of(_case_table(t), t.runs, t.qa_rows, k)
+    return worst_of(case_table(t), t.runs, t.qa_rows, k)
 
 
 def pair_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +389,8 @@ def _summary(t: Tables) -> DataFrame:
     return summarize(effective_scores(t.metric_scores), t.runs)
 
 
-def _delta_report(t: Tables) -> DataFrame:
+def deltas(t: Tables) -> DataFrame:
+    """Per tuned run and metric: baseline and tuned means and pass rates, and their changes."""
     summ = _summary(t)
     pairs = C.tuned_pairs(t.runs)
     tuned = (pairs.join(summ.withColumnRenamed("run_id", "tuned_run_id"), "tuned_run_id")
@@ -407,7 +413,7 @@ def _delta_report(t: Tables) -> DataFrame:
 
 def delta_report(spark: SparkSession, root: str) -> DataFrame:
     """Per tuned run and metric: baseline and tuned mean and pass rate, and their changes."""
-    return _delta_report(Tables(spark, root))
+    return deltas(Tables(spark, root))
 
 
 def _verdicts(t: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from tuneval.operators import chat
 from tuneval.operators.dedupe import drop_copies
 from tuneval.operators.tokens import DEFAULT_MAX_LEN, IGNORE_LABEL, mask_labels, response_cut_off, tokenize
 from tuneval.operators.datasets import GOLDEN, TRAIN
-from tuneval.plans.intake import _split_rows, shuffle_positions, valid_sft_rows
+from tuneval.plans.intake import split_rows, shuffle_positions, valid_sft_rows
 from tuneval.session import work_dir
 from tuneval.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def build_prompts(spark: SparkSession, root: str, template: str = chat.DEFAULT_T
                   system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
     """Each golden question rendered as a generation prompt with an open model turn."""
     t = Tables(spark, root)
-    golden = _split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
+    golden = split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
     return (chat.with_template(golden, t.chat_templates, template)
             .select("row_id", chat.prompt_text(F.col("question"), system_prompt).alias("prompt")))
 
@@ -103,7 +103,7 @@ def render_sft_text(spark: SparkSession, root: str, template: str = chat.DEFAULT
 def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: int = BATCH_SIZE,
                   accumulation: int = GRAD_ACCUMULATION, warmup_percent: int = WARMUP_PERCENT) -> DataFrame:
     """Per dataset: valid training rows, optimisation steps for the epochs, and warm-up steps."""
-    train = _split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split", "question", "answer"),
+    train = split_rows(Tables(spark, root).qa_rows.select("row_id", "dataset", "split", "question", "answer"),
                         TRAIN)
     counts = train.groupBy("dataset").agg(
         F.count_if(has_text("question") & has_text("answer")).alias("n_rows"))
@@ -168,7 +168,7 @@ def tokenize_text(spark: SparkSession, root: str, template: str = chat.DEFAULT_T
     t = Tables(spark, root)
     text = sft_text(t.qa_rows, t.chat_templates, template, system_prompt).select(
         "row_id", F.lit("text").alias("kind"), "text")
-    golden = _split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
+    golden = split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
     prompts = chat.with_template(golden, t.chat_templates, template).select(
         "row_id", F.lit("prompt").alias("kind"), chat.prompt_text(F.col("question"), system_prompt).alias("text"))
     return tokenize(text.unionByName(prompts), "text", spec, max_len).drop("text")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tuneval.functions.numeric import round_half_up
 from tuneval.operators import cases as C
 from tuneval.operators.scores import effective_scores, summarize
-from tuneval.plans.reports import _per_case_scores, _run_summary
+from tuneval.plans.reports import case_score_maps, run_facts
 from tuneval.session import work_dir
 from tuneval.sources.tables import Tables
 
@@ -78,13 +78,13 @@ def read_answer_arrays(spark: SparkSession, path: str) -> DataFrame:
 def summary_documents(runs: DataFrame, generations: DataFrame, metric_scores: DataFrame,
                       qa_rows: DataFrame) -> DataFrame:
     """One JSON report per evaluation run: run facts, per-metric summary, per-case scores."""
-    facts = _run_summary(runs, generations, metric_scores)
+    facts = run_facts(runs, generations, metric_scores)
     metric = summarize(effective_scores(metric_scores), runs).select(
         "run_id", "metric", F.struct(round_half_up("avg_score", 4).alias("avg_score"),
                                      round_half_up("pass_rate", 4).alias("pass_rate"), "n").alias("m"))
     metrics = metric.groupBy("run_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "m")))).alias("metrics"))
-    per_case = (_per_case_scores(generations, metric_scores, qa_rows)
+    per_case = (case_score_maps(generations, metric_scores, qa_rows)
                 .groupBy("run_id")
                 .agg(F.array_sort(F.collect_list(F.struct(F.col("row_id").alias("idx"), "question", "scores")),
                                   lambda a, b: F.signum(a["idx"] - b["idx"]).cast("int"))
