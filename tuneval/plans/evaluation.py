@@ -135,19 +135,25 @@ def score_requests(spark: SparkSession, requests: DataFrame, metric_defs: DataFr
     return scores_from_attempts(requests, attempts, metric_defs)
 
 
-def _score_runs(spark: SparkSession, root: str, metrics: tuple[str, ...] | None, spec: JudgeSpec,
-                generations: DataFrame | None = None, name: str = "score_cases") -> DataFrame:
+def score_generations(spark: SparkSession, root: str, generations: DataFrame, spec: JudgeSpec, log: str,
+                      metrics: tuple[str, ...] | None = None) -> DataFrame:
+    """metric_scores rows for the cases of ``generations``: every active metric (or ``metrics``),
+    judged with ``spec``; every judge attempt is logged once at ``log``."""
     t = Tables(spark, root)
-    runs = t.runs
-    gens = generations if generations is not None else t.generations
-    cases = judge_inputs(gens, t.qa_rows, runs)
-    active = run_metrics(runs, t.qa_rows, t.metric_defs).join(
+    cases = judge_inputs(generations, t.qa_rows, t.runs)
+    active = run_metrics(t.runs, t.qa_rows, t.metric_defs).join(
         t.metric_defs.select("metric", "reply_schema", "rubric"), "metric")
     if metrics:
         active = active.where(F.col("metric").isin(*metrics))
     requests = metric_requests(cases, active, spec.name)
+    return score_requests(spark, requests, t.metric_defs, spec, log)
+
+
+def _score_runs(spark: SparkSession, root: str, metrics: tuple[str, ...] | None, spec: JudgeSpec,
+                generations: DataFrame | None = None, name: str = "score_cases") -> DataFrame:
+    gens = generations if generations is not None else Tables(spark, root).generations
     out = work_dir(spark, name, root)
-    scores = score_requests(spark, requests, t.metric_defs, spec, f"{out}/calls")
+    scores = score_generations(spark, root, gens, spec, f"{out}/calls", metrics)
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.schema(scores.schema).parquet(f"{out}/scores")
 

@@ -8,6 +8,7 @@ read: Parquet column pruning and filter pushdown apply to every reader here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUNS = T.StructType([
@@ -142,6 +143,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """Question/answer rows of one split from a Parquet folder (the landed qa_rows table, or the
+    clean table ``ingest`` writes, where ``split`` is a partition column and the filter prunes
+    whole folders)."""
+    return spark.read.schema(QA_ROWS).parquet(path).where(F.col("split") == split)
+
+
 class Tables:
     """Lazy accessors for the tables under one root folder."""
 
