@@ -14,4 +14,6 @@ Layout:
 * ``backends``  - pluggable generator, judge and tokenizer backends used inside tasks.
 """
 
-__all__ = ["session"]
+__version__ = "0.1.0"
+
+__all__ = ["session", "__version__"]

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tuneval import __version__
+
 # Settings every job relies on. Timestamps are compared in UTC; AQE re-plans joins and
 # coalesces small shuffles at run time; speculation stays off because some stages call
 # paid backends and a speculative copy would repeat those calls.
@@ -45,7 +47,9 @@ def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    folder = f"{base.rstrip('/')}/tuneval/{name}"
+    # Tables land under the library version: append-only sinks never mix rows landed by
+    # versions whose rules differ.
+    folder = f"{base.rstrip('/')}/tuneval-{__version__}/{name}"
     if source is not None:
         folder += "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return folder
