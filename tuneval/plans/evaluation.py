@@ -62,6 +62,8 @@ def answer_cases(spark: SparkSession, root: str, runs: DataFrame, cases: DataFra
                     .select(F.coalesce("max_new_tokens", F.lit(256)).alias("cap")).distinct().collect()]:
             subset = rows.where((F.col("kind") == kind) & (F.coalesce("max_new_tokens", F.lit(256)) == cap))
             parts.append(generate(subset, spec, tokenizer, max_new_tokens=cap))
+    if not parts:
+        parts.append(generate(rows.limit(0), generators.get("baseline", BASELINE_GENERATOR), tokenizer))
     produced = parts[0]
     for p in parts[1:]:
         produced = produced.unionByName(p)
