@@ -7,6 +7,8 @@ generations and scores are aggregated once however many reports are produced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,28 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 
 
 def compare_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write paired answers, triage, best and worst cases and the delta report; return deltas and verdicts."""
+    """Write paired answers, triage, best and worst cases and the delta report; return deltas and verdicts.
+
+    After the per-case table is written, the artefacts are independent Spark jobs; they are
+    submitted together from a small thread pool so their tasks share the executors.
+    """
     out = out or work_dir(spark, "compare_runs", root)
     t = Tables(spark, root)
     cases = _write(reports.case_table(t), f"{out}/cases")
-    _write(reports.pairs_of(cases, t.runs, t.qa_rows), f"{out}/paired_answers", ["tuned_run_id"])
-    triaged = _write(reports.triage_of(t.runs, cases.drop("answer")).drop("answer"), f"{out}/triage", ["run_id"])
-    _write(reports.cluster_counts(triaged), f"{out}/triage_counts")
-    _write(reports.best_of(reports.passing_pool(cases, t.runs, t.qa_rows)), f"{out}/best_cases")
-    _write(reports.worst_of(cases, t.runs, t.qa_rows), f"{out}/worst_cases")
-    return _write(deltas_with_verdict(reports.deltas(t)), f"{out}/delta_report")
+
+    def triage_and_counts() -> None:
+        triaged = _write(reports.triage_of(t.runs, cases.drop("answer")).drop("answer"), f"{out}/triage")
+        _write(reports.cluster_counts(triaged), f"{out}/triage_counts")
+
+    jobs = [
+        lambda: _write(reports.pairs_of(cases, t.runs, t.qa_rows), f"{out}/paired_answers", ["tuned_run_id"]),
+        triage_and_counts,
+        lambda: _write(reports.best_of(reports.passing_pool(cases, t.runs, t.qa_rows)), f"{out}/best_cases"),
+        lambda: _write(reports.worst_of(cases, t.runs, t.qa_rows), f"{out}/worst_cases"),
+        lambda: _write(deltas_with_verdict(reports.deltas(t)), f"{out}/delta_report"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+    report = deltas_with_verdict(reports.deltas(t))
+    return spark.read.schema(report.schema).parquet(f"{out}/delta_report").select(*report.columns)
