@@ -113,3 +113,29 @@ def test_results_do_not_depend_on_row_order(spark, sf001, tmp_path):
     shuffled.write.parquet(os.path.join(tmp_path, "qa_rows.parquet"))
     for job in (intake.sample_eval, intake.sample_eval_by_category, intake.shuffle_train, sft.training_plan):
         assert sorted(job(spark, sf001).collect()) == sorted(job(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize("job", ["metric_summary", "triage", "regression_cases", "best_cases", "assign_index",
+                                 "per_case_scores"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job):
+    from tuneval.plans import reports
+
+    def rows():
+        return sorted(map(str, getattr(reports, job)(spark, sf001).collect()))
+
+    first = rows()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert rows() == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_clusters_partition_the_cases(spark, sf001):
+    from tuneval.plans import reports
+
+    tri = reports.triage(spark, sf001)
+    counts = reports.triage_counts(spark, sf001).collect()
+    assert tri.count() == tri.select("run_id", "row_id").distinct().count()
+    assert all(c["n_a"] + c["n_b"] + c["n_c"] == c["n_total"] for c in counts)
+    assert sum(c["n_total"] for c in counts) == tri.count()
