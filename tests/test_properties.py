@@ -118,15 +118,14 @@ def test_results_do_not_depend_on_row_order(spark, sf001, tmp_path):
 @pytest.mark.parametrize("job", ["metric_summary", "triage", "regression_cases", "best_cases", "assign_index",
                                  "per_case_scores"])
 def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job):
+    from tests.compare import assert_same
     from tuneval.plans import reports
 
-    def rows():
-        return sorted(map(str, getattr(reports, job)(spark, sf001).collect()))
-
-    first = rows()
+    first = getattr(reports, job)(spark, sf001).toPandas()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        assert rows() == first
+        # Means may differ in the last bit with the summation order; the comparison allows that.
+        assert_same(getattr(reports, job)(spark, sf001), first, job)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
