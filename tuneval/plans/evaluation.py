@@ -205,7 +205,11 @@ def replay_requests(judge_calls: DataFrame) -> DataFrame:
 def call_judge(spark: SparkSession, root: str, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM) -> DataFrame:
     """Replay every logged judge request under the per-minute budget with up to five attempts."""
     requests = replay_requests(Tables(spark, root).judge_calls)
-    log = fresh_dir(spark, "call_judge")
+    log = work_dir(spark, "call_judge", root)
+    # Requests already in the log are not sent again: a rerun returns the same attempts.
+    sent = existing_table(spark, log, spark.createDataFrame([], JUDGE_CALLS))
+    if sent is not None:
+        requests = requests.join(sent.select("request_id"), "request_id", "left_anti")
     append_new(send_requests(requests, REPLAY_JUDGE, rpm=rpm, tpm=tpm), log, CALL_KEY)
     return spark.read.schema(JUDGE_CALLS).parquet(log)
 
@@ -213,7 +217,7 @@ def call_judge(spark: SparkSession, root: str, rpm: int = J.DEFAULT_RPM, tpm: in
 def resubmit_invalid_replies(spark: SparkSession, root: str) -> DataFrame:
     """Replay logged requests, resubmitting invalid replies in further rounds; one row per request."""
     requests = replay_requests(Tables(spark, root).judge_calls)
-    attempts = judge_rounds(requests, REPLAY_JUDGE, fresh_dir(spark, "resubmit"))
+    attempts = judge_rounds(requests, REPLAY_JUDGE, work_dir(spark, "resubmit_invalid_replies", root))
     checked = with_reply_status(attempts)
     return checked.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
