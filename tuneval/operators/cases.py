@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tuneval.operators.dedupe import drop_copies
+from tuneval.operators.joins import per_run_table
 from tuneval.operators.scores import CORRECTNESS, RELEVANCY
 
 CASE_KEY = ["run_id", "row_id"]
@@ -111,6 +112,36 @@ def tuned_pairs(runs: DataFrame, kind_tuned: bool = True) -> DataFrame:
     return r.select(F.col("run_id").alias("tuned_run_id"), "baseline_run_id")
 
 
+def pair_sides(case_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Case rows tagged by comparison: ``tuned_run_id`` and ``is_tuned``.
+
+    A tuned run's cases are the tuned side of its own comparison; a baseline run's cases are
+    the baseline side of every tuned run that names it. Grouping the result by
+    (tuned_run_id, row_id) puts both sides of a case together in one pass over ``case_rows``,
+    where a self-join would compute the case table twice. The role table has at most two rows
+    per tuned run, so it is broadcast.
+    """
+    pairs = tuned_pairs(runs)
+    roles = (pairs.select(F.col("tuned_run_id").alias("run_id"), "tuned_run_id", F.lit(True).alias("is_tuned"))
+             .unionByName(pairs.select(F.col("baseline_run_id").alias("run_id"), "tuned_run_id",
+                                       F.lit(False).alias("is_tuned"))))
+    return case_rows.join(per_run_table(roles), "run_id")
+
+
+def side(value: str, tuned: bool) -> Column:
+    """Aggregate: ``value`` from the tuned (or baseline) side of a (tuned_run_id, row_id) group.
+
+    A group holds at most one row per side; collecting keeps the aggregate hash-based for text.
+    """
+    pick = F.col("is_tuned") if tuned else ~F.col("is_tuned")
+    return F.get(F.collect_list(F.when(pick, F.col(value))), 0)
+
+
+def has_side(tuned: bool) -> Column:
+    """Aggregate: does the group have a row on the tuned (or baseline) side?"""
+    return F.max(F.col("is_tuned") if tuned else ~F.col("is_tuned"))
+
+
 def qa_by_row(qa_rows: DataFrame) -> DataFrame:
     """One row per row_id of the landed dataset rows (repeats are identical copies).
 

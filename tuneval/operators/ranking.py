@@ -32,10 +32,13 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], out: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(g) for g in group] + list(order)
+    # Checkpointed once: the offsets and the rows then read the same materialised ids, and the
+    # input (often an aggregate or a join) is not computed a second time for the offsets.
     ordered = (df.repartitionByRange(n, *sort_cols)
                .sortWithinPartitions(*sort_cols)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint())
     counts = ordered.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, "_first",

@@ -271,13 +271,14 @@ def _qa_text(qa_rows: DataFrame) -> DataFrame:
 
 def passing_pool(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, min_score: float = PASSING_MIN) -> DataFrame:
     """Tuned runs' cases with correctness >= ``min_score`` and both runs' answers, from a case table."""
-    pairs = C.tuned_pairs(runs)
-    tuned = (cases.join(pairs, cases["run_id"] == pairs["tuned_run_id"])
-             .where(F.col("correctness") >= F.lit(min_score)).drop("tuned_run_id"))
-    base = cases.select(F.col("run_id").alias("baseline_run_id"), "row_id", F.col("answer").alias("baseline_answer"))
-    return (tuned.join(base, ["baseline_run_id", "row_id"], "left").join(_qa_text(qa_rows), "row_id", "left")
-            .select("run_id", "row_id", "question", "expected_answer", "baseline_answer",
-                    F.col("answer").alias("finetuned_answer"), "relevancy", "correctness"))
+    pool = (C.pair_sides(cases, runs).groupBy("tuned_run_id", "row_id")
+            .agg(C.has_side(True).alias("t"), F.max(F.when(F.col("is_tuned"), F.col("relevancy"))).alias("relevancy"),
+                 F.max(F.when(F.col("is_tuned"), F.col("correctness"))).alias("correctness"),
+                 C.side("answer", True).alias("finetuned_answer"), C.side("answer", False).alias("baseline_answer"))
+            .where(F.col("t") & (F.col("correctness") >= F.lit(min_score))))
+    return (pool.join(_qa_text(qa_rows), "row_id", "left")
+            .select(F.col("tuned_run_id").alias("run_id"), "row_id", "question", "expected_answer", "baseline_answer",
+                    "finetuned_answer", "relevancy", "correctness"))
 
 
 def passing_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +299,9 @@ def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
 def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's top k passing cases by correctness, with the number that passed."""
     t = Tables(spark, root)
-    return best_of(passing_pool(case_table(t), t.runs, t.qa_rows), k)
+    # The pool feeds both the ranking and its size: checkpoint the case table once so the
+    # generations and scores are aggregated once.
+    return best_of(passing_pool(case_table(t).checkpoint(), t.runs, t.qa_rows), k)
 
 
 def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -314,7 +317,8 @@ def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP
 def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's k lowest-correctness cases, with the run's case count."""
     t = Tables(spark, root)
-    return worst_of(case_table(t), t.runs, t.qa_rows, k)
+    # The cases feed both the ranking and the case counts: aggregate them once.
+    return worst_of(case_table(t).checkpoint(), t.runs, t.qa_rows, k)
 
 
 def pair_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -324,29 +328,27 @@ def pair_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pairs_of(answers: DataFrame, runs: DataFrame, qa_rows: DataFrame) -> DataFrame:
-    """Baseline and tuned answers side by side from a table of (run_id, row_id, answer)."""
-    ans = answers.select("run_id", "row_id", "answer")
-    pairs = C.tuned_pairs(runs)
-    base = (ans.join(pairs, ans["run_id"] == pairs["baseline_run_id"])
-            .select("tuned_run_id", "row_id", F.col("answer").alias("baseline_answer")))
-    tuned = ans.select(F.col("run_id").alias("tuned_run_id"), "row_id", F.col("answer").alias("finetuned_answer"))
+    """Baseline and tuned answers side by side from a table of (run_id, row_id, answer): one row
+    per tuned run and case of its baseline run."""
+    sides = C.pair_sides(answers.select("run_id", "row_id", "answer"), runs)
+    paired = (sides.groupBy("tuned_run_id", "row_id")
+              .agg(C.has_side(False).alias("b"), C.side("answer", False).alias("baseline_answer"),
+                   C.side("answer", True).alias("finetuned_answer"))
+              .where(F.col("b")))
     qa = C.qa_by_row(qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer"), "context"))
-    return (base.join(tuned, ["tuned_run_id", "row_id"], "left").join(qa, "row_id", "left")
+    return (paired.join(qa, "row_id", "left")
             .select("tuned_run_id", "row_id", "question", "expected_answer", "baseline_answer",
                     "finetuned_answer", F.coalesce("context", F.lit("")).alias("context")))
 
 
 def _per_case_deltas(t: Tables) -> DataFrame:
     rc = C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False)
-    pairs = C.tuned_pairs(t.runs)
-    tuned = (rc.join(pairs, rc["run_id"] == pairs["tuned_run_id"])
-             .select("tuned_run_id", "baseline_run_id", "row_id",
-                     F.col("relevancy").alias("tuned_relevancy"), F.col("correctness").alias("tuned_correctness")))
-    base = rc.select(F.col("run_id").alias("baseline_run_id"), "row_id",
-                     F.col("relevancy").alias("baseline_relevancy"),
-                     F.col("correctness").alias("baseline_correctness"))
-    return (tuned.join(base, ["baseline_run_id", "row_id"])
-            .withColumn("correctness_delta", F.col("tuned_correctness") - F.col("baseline_correctness")))
+    both = (C.pair_sides(rc, t.runs).groupBy("tuned_run_id", "row_id")
+            .agg(C.has_side(True).alias("t"), C.has_side(False).alias("b"),
+                 *[F.max(F.when(F.col("is_tuned") == tuned, F.col(m))).alias(f"{who}_{m}")
+                   for m in ("relevancy", "correctness") for tuned, who in ((True, "tuned"), (False, "baseline"))])
+            .where(F.col("t") & F.col("b")))
+    return both.withColumn("correctness_delta", F.col("tuned_correctness") - F.col("baseline_correctness"))
 
 
 def per_case_deltas(spark: SparkSession, root: str) -> DataFrame:
