@@ -53,3 +53,19 @@ def test_progress_lines_read_back_exactly(spark, tmp_path):
     landed = {(r["row_id"], r["metric"]): r["score"]
               for r in checkpoints.latest_line_scores(checkpoints.parse_lines(numbered)).collect()}
     assert landed == {(1, "AnswerRelevancyMetric"): 0.123, (1, "Correctness"): 0.7}
+
+
+def test_read_split_prunes_partitions(spark, sf001, tmp_path):
+    import contextlib
+    import io
+
+    from tuneval.plans import intake
+    from tuneval.sources.tables import read_split
+
+    landed = intake.ingest_qa_dataset(spark, sf001, str(tmp_path / "ingest"))
+    train = read_split(spark, str(tmp_path / "ingest" / "clean"), "train")
+    assert train.count() == landed.where("valid AND split = 'train'").count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        train.explain("formatted")
+    assert "PartitionFilters: [isnotnull(split" in out.getvalue()
