@@ -451,3 +451,19 @@ def judge_consistency(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(repeated & (F.col("spread") > 0)).alias("n_disagreeing"),
         F.avg(F.when(repeated, F.col("spread"))).alias("mean_spread"),
         F.max(F.when(repeated, F.col("spread"))).alias("max_spread"))
+
+
+WILSON_Z = 1.96  # two-sided 95% normal quantile
+
+
+def pass_rate_intervals(spark: SparkSession, root: str, z: float = WILSON_Z) -> DataFrame:
+    """Per run and metric: the pass rate with its Wilson score interval, so that changes measured
+    on small evaluation samples are read with their uncertainty."""
+    t = Tables(spark, root)
+    s = summarize(effective_scores(t.metric_scores), t.runs)
+    n, p, z2 = F.col("n").cast("double"), F.col("pass_rate"), F.lit(z * z)
+    denom = F.lit(1.0) + z2 / n
+    center = (p + z2 / (F.lit(2.0) * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n)) / denom
+    return s.select("run_id", "metric", "n", "pass_rate", (center - half).alias("pass_rate_low"),
+                    (center + half).alias("pass_rate_high"))
