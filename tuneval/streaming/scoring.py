@@ -10,7 +10,6 @@ final scores equal those of one uninterrupted batch run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tuneval.backends.judge import JudgeSpec
 from tuneval.operators.scores import SCORE_KEY
