@@ -7,9 +7,10 @@ correspondingly more shared n-grams are asked for. The right length follows from
 number of candidates.
 
 Documents with equal sets count as one. To find groups, not every pair of a group is needed: at
-first each document is compared only with the smallest id of each list that it is in. Then pairs
-are formed between documents that these links have not yet joined. No link between different
-groups is lost, and large groups of near copies cost one comparison per document.
+first each document is compared only with one document of each list that it is in, of at most 16
+that a group takes turns with. Then pairs are formed between documents that these links have not
+yet joined. No link between different groups is lost, and large groups of near copies cost a few
+comparisons per document.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tuneval.llm.components import components
 from tuneval.llm.tables import land, read_table, small_batches, text_or_empty, with_ids
 from tuneval.llm.words import mixed, split_words, window_hashes
 
-BIN_BITS, MOST_SHARED, SKETCH_BITS = 18, 4, 512
+BIN_BITS, MOST_SHARED = 18, 4
 SETS = ("doc_id long, n_shingles long, key_a long, key_b long, shared int, sketch binary, prefix array<long>")
 
 
@@ -53,6 +54,23 @@ def distinct_sorted(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """For each of 512 or more bits, as many as there are values: whether an odd number falls there."""
+    bits = max(512, 1 << (len(values) - 1).bit_length()) if len(values) else 512
+    counts = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """At least so many values are in only one of two sketched sets."""
+    a, b = sorted((one, two), key=len)
+    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while bits > 8 * len(a):  # halves of a sketch add up to the sketch of half the bits
+        bits //= 2
+        y = (y >> bits) ^ (y & ((1 << bits) - 1))
+    return (x ^ y).bit_count()
+
+
 def bin_counts(texts: DataFrame, n: int) -> np.ndarray:
     """How many n-grams of all documents fall into each of a fixed number of hash bins."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +132,7 @@ def shingle_sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 own = distinct_sorted(hashes[a:b])
                 shared, prefix = prefixes.choose(own) if len(own) else (1, own)
                 keys = [np.array([mixed(own ^ np.uint64(k)).sum()], np.uint64).view(np.int64)[0] for k in (1, 2)]
-                odd = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                rows.append((doc_id, len(own), *keys, shared, np.packbits(odd.astype(bool)).tobytes(), prefix.view(np.int64)))
+                rows.append((doc_id, len(own), *keys, shared, sketch(own), prefix.view(np.int64)))
             ids, sizes, a, b, shared, sketches, lists = zip(*rows)
             ends = np.append(0, np.cumsum([len(x) for x in lists])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -129,16 +146,13 @@ def shingle_sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
 def similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets have the wanted similarity.
 
-    The sketch holds for each of its bits whether an odd number of n-grams falls there, so the bits in
-    which two sketches differ bound the difference of the sets from below. What passes is compared
-    in full; only those documents are read again.
+    The bits in which two sketches differ bound the difference of the sets from below. What passes is
+    compared in full; only those documents are read again.
     """
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-            apart = np.unpackbits(one ^ two, axis=1).sum(axis=1, dtype=np.int64)
+            pairs = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            apart = np.array([least_difference(*p) for p in pairs], np.int64)
             size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
             least = np.maximum(apart, np.abs(size_a - size_b))
             # The sets share half of what their sizes exceed the difference by.
@@ -188,10 +202,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     postings = (sets.join(equal, "doc_id", "left_anti").where("n_shingles > 0")
                 .select("doc_id", "n_shingles", "shared", F.explode("prefix").alias("shingle")))
-    lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
+    # The least id after flipping some bits is any of the list, by which bits these are.
+    flips = F.xxhash64(F.col("shingle").bitwiseAND(15))
+    lists = (postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                             F.min(F.col("doc_id").bitwiseXOR(flips)).alias("centre"))
+             .where("low < high").select("shingle", F.col("centre").bitwiseXOR(flips).alias("centre")))
     shared = land(postings.join(lists, "shingle"), "shared_shingles")
 
-    stars = shared.where("doc_id > centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = (shared.where("doc_id != centre")
+             .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct())
     links = land(similar(stars, sets, texts, n, percent), "star_links")
     joined = components(links)
     member = (shared.drop("centre").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
