@@ -7,9 +7,10 @@ correspondingly more shared n-grams are asked for. The right length follows from
 number of candidates.
 
 Documents with equal sets count as one. To find groups, not every pair of a group is needed: at
-first each document is compared only with one document of each list that it is in, of at most 16
-that a group takes turns with. Then pairs are formed between documents that these links have not
-yet joined. No link between different groups is lost, and large groups of near copies cost a few
+first each document is compared only with one document of each list that it is in: the one with the
+fewest rare n-grams of its own, which is the most like all others. Then pairs are formed between
+documents that these links have not yet joined, where the n-grams before the shared one leave
+enough to share. No link between different groups is lost, and large groups of near copies cost a few
 comparisons per document.
 """
 
@@ -201,12 +202,10 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     equal = land(sets.select("doc_id", *keys).join(first, keys).where("doc_id > first").select("doc_id", "first"), "equal_sets")
 
     postings = (sets.join(equal, "doc_id", "left_anti").where("n_shingles > 0")
-                .select("doc_id", "n_shingles", "shared", F.explode("prefix").alias("shingle")))
-    # The least id after flipping some bits is any of the list, by which bits these are.
-    flips = F.xxhash64(F.col("shingle").bitwiseAND(15))
+                .select("doc_id", "n_shingles", "shared", F.posexplode("prefix").alias("place", "shingle")))
     lists = (postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                             F.min(F.col("doc_id").bitwiseXOR(flips)).alias("centre"))
-             .where("low < high").select("shingle", F.col("centre").bitwiseXOR(flips).alias("centre")))
+                                             F.min_by("doc_id", "place").alias("centre"))
+             .where("low < high").select("shingle", "centre"))
     shared = land(postings.join(lists, "shingle"), "shared_shingles")
 
     stars = (shared.where("doc_id != centre")
@@ -217,11 +216,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
               .withColumn("component", F.coalesce("component", "doc_id")))
     split = member.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     member = land(member.join(split, "shingle"), "split_lists")
-    side = lambda s: member.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "shared", "component")))
-    size_fits = (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    across = (side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & size_fits)
+    side = lambda s: member.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "shared", "component", "place")))
+    # Similar sets share percent / (100 + percent) of their sizes' sum, so the first of the shared n-grams,
+    # as many as are asked for, have at least that many from there on in both.
+    asked = F.least("shared_a", "shared_b")
+    enough = lambda s: ((100 + percent) * (F.col(f"n_shingles_{s}") - F.col(f"place_{s}") + asked - 1)
+                        >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+    across = (side("a").join(side("b"), "shingle").where((F.col("component_a") < F.col("component_b")) & enough("a") & enough("b"))
               .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-              .agg(F.count("*").alias("met"), F.min(F.least("shared_a", "shared_b")).alias("asked")).where("met >= asked").select("a", "b"))
+              .agg(F.count("*").alias("met"), F.min(asked).alias("asked")).where("met >= asked").select("a", "b"))
     more = similar(across, sets, texts, n, percent)
     groups = components(links.union(more).union(equal.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
