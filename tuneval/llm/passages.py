@@ -7,7 +7,7 @@
    automaton for the first document that has it, so a document that copies from few others has its
    phrases in few automata.
 3. Documents are streamed through the automata that hold phrases of theirs, which locates every
-   occurrence. The windows around an occurrence are candidates.
+   occurrence. The windows that noted a located phrase are candidates.
 4. A candidate that also starts in a document with a smaller id is removed, word for word.
 """
 
@@ -36,14 +36,20 @@ def sliding(values: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
     return best(values[:len(values) - (n - width)], values[n - width:]) if n > width else values
 
 
+def least_phrases(hashes: np.ndarray, row: np.ndarray, span: int) -> np.ndarray:
+    """The smallest hash of each run of ``span`` phrases; 0 for runs that aren't within one text."""
+    least = sliding(hashes, span, np.minimum)
+    least[row[:len(least)] != row[span - 1:]] = 0
+    return least
+
+
 def noted_phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the phrases noted for the windows of each text, and the first word of each."""
     span = window - PHRASE_WORDS + 1
     hashes, at = window_hashes(words, PHRASE_WORDS)
     if len(hashes) < span:
         return hashes[:0], at[:0]
-    least = sliding(hashes, span, np.minimum)
-    least[words.row[at[:len(least)]] != words.row[at[span - 1:]]] = 0  # not within one text
+    least = least_phrases(hashes, words.row[at], span)
     edge = np.zeros(span - 1, np.uint64)
     noted = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), span, np.maximum) == hashes)
     return hashes[noted], at[noted]
@@ -88,33 +94,37 @@ def read_phrases(texts: DataFrame, window: int) -> DataFrame:
 
 
 def windows_around(phrases: list[str], texts: pa.Table, window: int) -> pa.Table:
-    """Stream texts through the automaton of ``phrases``: the windows that hold an occurrence."""
+    """Stream texts through the automaton of ``phrases``: the windows that note one of them."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase in phrases:
         automaton.add_word(f" {phrase} ")
     automaton.make_automaton()
-    ids, starts, hashes = [], [], []
+    found = []
     for batch in small_batches(iter(texts.select(["doc_id", "text"]).combine_chunks().to_batches())):
         words = split_words(batch.column("text"))
-        windows, first = window_hashes(words, window)
-        known = dict(zip(*np.unique(words.row, return_index=True)))
-        for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
+        hashes, at = window_hashes(words, PHRASE_WORDS)
+        first_word = np.searchsorted(words.row, np.arange(len(batch)))
+        located = []
+        for first, text in zip(first_word.tolist(), batch.column("text").to_pylist()):
             flat = b" ".join([b"", *text.encode().split(), b""]).decode()
             ends = [end for end, _ in automaton.iter(flat)]
-            if not ends:
-                continue
-            gaps = np.flatnonzero(np.frombuffer(flat.encode("utf-32-le"), np.uint32) == 32)
-            phrase = np.searchsorted(gaps, ends) - PHRASE_WORDS
-            marks = np.zeros(len(gaps) + 1, np.int64)
-            np.add.at(marks, np.maximum(phrase + PHRASE_WORDS - window, 0), 1)
-            np.add.at(marks, phrase + 1, -1)
-            a, b = np.searchsorted(first, [known[row], known[row] + len(gaps) - window])
-            near = np.flatnonzero(np.cumsum(marks)[:b - a] > 0)
-            ids.append(np.full(len(near), doc_id))
-            starts.append(near)
-            hashes.append(windows[a:b][near].view(np.int64))
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return pa.table({"doc_id": join(ids).astype(np.int64), "start": join(starts).astype(np.int64), "window": join(hashes).astype(np.int64)})
+            if ends:
+                gaps = np.flatnonzero(np.frombuffer(flat.encode("utf-32-le"), np.uint32) == 32)
+                located.append(first + np.searchsorted(gaps, ends) - PHRASE_WORDS)
+        span = window - PHRASE_WORDS + 1
+        if not located or len(hashes) < span:
+            continue
+        known = np.full(len(hashes), np.iinfo(np.uint64).max)
+        place = np.searchsorted(at, np.concatenate(located))
+        known[place] = hashes[place]
+        least = least_phrases(hashes, words.row[at], span)
+        start = at[np.flatnonzero((least > 0) & (sliding(known, span, np.minimum) == least))]
+        windows, first = window_hashes(words, window)
+        row = words.row[start]
+        found.append((batch.column("doc_id").to_numpy()[row], start - first_word[row],
+                      windows[np.searchsorted(first, start)].view(np.int64)))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
+    return pa.table(dict(zip(("doc_id", "start", "window"), columns)))
 
 
 def candidate_windows(texts: DataFrame, window: int, per_automaton: int = 4000, task_bytes: int = 1 << 24) -> DataFrame:
