@@ -31,7 +31,7 @@ def cut_words(text: str) -> list[str]:
 class Encoder:
     """Encodes texts; ids of up to ``max_known`` distinct words are kept in memory."""
 
-    def __init__(self, folder: str, max_known: int = 500_000) -> None:
+    def __init__(self, folder: str, max_known: int = 150_000) -> None:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks,

@@ -165,7 +165,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     other's words. The ids must not be null.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    candidates = land(candidate_windows(texts, window), "candidate_windows")
+    # A later copy of a whole text has all its windows in the first one, which also stands for it elsewhere.
+    first = texts.groupBy(F.sha2("text", 256).alias("key")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = land(texts.select("doc_id", F.sha2("text", 256).alias("key")).join(first, "key").where("doc_id > first")
+                  .select("doc_id").distinct(), "later_copies")
+    originals = with_ids(texts, copies, "left_anti")
+    candidates = land(candidate_windows(originals, window), "candidate_windows")
     first = candidates.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     repeated = land(candidates.join(first, "window").where("first < doc_id").groupBy("doc_id")
                     .agg(F.collect_set("start").alias("starts")), "repeated_windows")
@@ -173,13 +178,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts")):
+            for text, starts, copy in zip(batch.column("text").to_pylist(), batch.column("starts"), batch.column("copy").to_pylist()):
                 words = np.array(text.encode().split(), dtype=object)
                 covered = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
                     at = np.asarray(starts.values, dtype=np.int64)
                     covered[at] += 1
                     np.add.at(covered, at + window, -1)
+                if copy and len(words) >= window:
+                    covered[0] += 1
                 stay = np.cumsum(covered)[:-1] == 0
                 counts.append(len(words))
                 removed.append(int(len(words) - stay.sum()))
@@ -188,9 +195,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                                              ["doc_id", "n_words", "n_removed", "text"])
 
     ids = repeated.select("doc_id")
-    some = with_ids(texts, ids).join(repeated, "doc_id")
-    others = with_ids(texts, ids, "left_anti").withColumn("starts", F.lit(None).cast("array<long>"))
-    return some.unionByName(others).mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
+    some = with_ids(originals, ids).join(repeated, "doc_id")
+    none = F.lit(None).cast("array<long>")
+    others = with_ids(originals, ids, "left_anti").withColumn("starts", none)
+    whole = with_ids(texts, copies).withColumn("starts", none).withColumn("copy", F.lit(True))
+    return some.unionByName(others).withColumn("copy", F.lit(False)).unionByName(whole).mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -48,7 +48,7 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
-                  max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+                  max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of text, or a single longer text.
 
     Array code over texts needs many bytes of memory for each byte of text; this bounds it.
