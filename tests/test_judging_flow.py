@@ -56,15 +56,16 @@ def test_replay_reproduces_logged_attempts(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def _eval_tables(spark, path, with_lines=None):
+def _eval_tables(spark, path, with_lines=None, changed=None):
     # Made-up evaluation: two runs over six cases; case 3 has an empty answer.
     answers = {0: "Check the brake caliper first. Replace pads in pairs.", 1: "Measure the battery voltage.",
                2: "Inspect the fuel pump relay.", 3: "", 4: "Replace the thermostat.", 5: "Bleed the brakes."}
+    given = {**answers, **(changed or {})}
     return write_tables(
         spark, path, runs=[run("b", "baseline", dataset="ds"), run("t", "tuned", "b", dataset="ds")],
         metric_defs=METRIC_DEFS, chat_templates=TEMPLATES,
         qa_rows=[qa(i, question=f"Why does my car fail check {i}?", answer=answers[(i + 1) % 6]) for i in range(6)],
-        generations=[gen(r, i, answers[i]) for r in ("b", "t") for i in range(6)],
+        generations=[gen(r, i, given[i]) for r in ("b", "t") for i in range(6)],
         checkpoint_lines=with_lines or [])
 
 
@@ -77,6 +78,20 @@ def test_failing_metric_loses_only_its_score(spark, tmp_path):
     assert len(scores) == 2 * 6 * 2
 
 
+def test_oversized_answer_loses_only_its_scores(spark, tmp_path):
+    root = _eval_tables(spark, tmp_path, changed={2: "brake " * 100_000})
+    scores = {(r["row_id"], r["metric"]): r for r in evaluation.score_cases(spark, root).collect() if r["run_id"] == "b"}
+    assert "exceed the budget" in scores[(2, "Correctness")]["error"]
+    assert all(scores[(i, "Correctness")]["score"] is not None for i in (0, 1, 4, 5))
+
+
+def test_new_answers_get_new_requests(spark, tmp_path):
+    first = evaluation.score_cases(spark, _eval_tables(spark, tmp_path)).where("metric = 'Correctness'").collect()
+    root = _eval_tables(spark, tmp_path, changed={i: "No idea whatsoever." for i in range(6)})
+    again = evaluation.score_cases(spark, root).where("metric = 'Correctness'").collect()
+    assert sum(r["score"] for r in again) < sum(r["score"] for r in first)
+
+
 def test_resumed_scoring_equals_uninterrupted(spark, tmp_path):
     full_root = _eval_tables(spark, tmp_path / "full")
     full = evaluation.score_cases(spark, full_root)

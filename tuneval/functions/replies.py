@@ -76,12 +76,12 @@ def check_reply(extracted: str | None, schema_name: str | None) -> dict:
         out.update(parses=False, repaired=extracted, schema_ok=False)
         return out
     out["parses"] = True
-    out["repaired"] = json.dumps(value, ensure_ascii=False)
+    out["repaired"] = _json_text(value)
     if schema_name is not None:
         ok = meets_schema(value, schema_name)
         out["schema_ok"] = ok
         if ok and schema_name == SCORE_SCHEMA:
-            out["score"] = float(value["score"])
+            out["score"] = _double(value["score"])
         if ok and schema_name == VERDICTS_SCHEMA:
             out["n_items"] = len(value["verdicts"])
             out["n_yes"] = sum(1 for i in value["verdicts"] if i["verdict"] == "yes")
@@ -90,6 +90,24 @@ def check_reply(extracted: str | None, schema_name: str | None) -> dict:
     return out
 
 
+def _json_text(value) -> str:
+    """JSON without escapes, except where the value holds half of a surrogate pair, as from a cut emoji."""
+    text = json.dumps(value, ensure_ascii=False)
+    return text if text == _encodable(text) else json.dumps(value)
+
+
+def _encodable(text: str) -> str:
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _double(number: int | float) -> float | None:
+    """The number as a double; None for integers beyond its range."""
+    try:
+        return float(number)
+    except OverflowError:
+        return None
+
+
 REPLY_CHECK = T.StructType([
     T.StructField("parses", T.BooleanType()),
     T.StructField("repaired", T.StringType()),
@@ -138,7 +156,7 @@ def parse_checkpoint_line(line: str | None) -> dict:
     scores = value.get("scores")
     numeric = {}
     if isinstance(scores, dict):
-        numeric = {str(k): float(v) for k, v in scores.items() if _is_number(v)}
+        numeric = {_encodable(k): _double(v) for k, v in scores.items() if _is_number(v) and _double(v) is not None}
     return {"usable": True, "idx": idx, "scores": numeric}
 
 

@@ -32,6 +32,8 @@ TEMPLATE_FIELDS = ("bos", "turn_open", "turn_close", "user_role", "model_role")
 
 def with_template(df: DataFrame, chat_templates: DataFrame, template: str) -> DataFrame:
     """Attach the fields of one named template to every row (a one-row broadcast)."""
+    if chat_templates.where(F.col("template") == template).isEmpty():
+        raise ValueError(f"there is no chat template named {template!r}")
     tpl = chat_templates.where(F.col("template") == template).select(*TEMPLATE_FIELDS).limit(1)
     return df.crossJoin(F.broadcast(tpl))
 

@@ -63,7 +63,7 @@ def metric_requests(cases: DataFrame, active: DataFrame, judge: str,
     out = (j.withColumn("_statements", statements).withColumn("_target", target)
            .withColumn("_prompt", F.when(F.col("reply_schema") == "score", score_prompt).otherwise(verdict_prompt)))
     return out.select(
-        F.md5(F.concat_ws("|", "run_id", F.col("row_id").cast("string"), "metric", F.lit(judge))).alias("request_id"),
+        F.md5(F.concat_ws("|", "run_id", F.col("row_id").cast("string"), "metric", F.lit(judge), F.md5("_prompt"))).alias("request_id"),
         "run_id", "row_id", "metric", F.col("reply_schema").alias("purpose"), F.lit(judge).alias("judge"),
         F.concat_ws("\n", "_prompt", F.lit(JSON_ONLY)).alias("prompt"),
         F.length("_prompt").cast("int").alias("prompt_chars"), F.lit(max_tokens).alias("max_tokens"),

@@ -90,11 +90,10 @@ REQUEST_FIELDS = [
 
 def budget_partitions(requests: DataFrame, wanted: int, rpm: int, tpm: int, safety: float) -> int:
     """How many tasks may share the budget: at most ``wanted`` and ``rpm``, and few enough that
-    the largest request still fits one task's token share."""
+    the largest request that fits the budget at all also fits one task's token share."""
     limit = J.budget_limit(tpm, safety)
-    largest = requests.agg(F.max(J.estimated_tokens()).alias("m")).first()["m"] or 1
-    if largest > limit:
-        raise ValueError(f"a request estimated at {largest} tokens can never fit {limit} per minute")
+    fitting = requests.where(J.estimated_tokens() <= limit)
+    largest = fitting.agg(F.max(J.estimated_tokens()).alias("m")).first()["m"] or 1
     return max(1, min(wanted, rpm, limit // largest))
 
 
@@ -105,9 +104,12 @@ def call_judge(requests: DataFrame, spec: jb.JudgeSpec, rpm: int = J.DEFAULT_RPM
 
     Attempts run from the request's ``first_attempt`` up to ``retries``. A rate-limited call
     waits 20 s, any other failure 5 s; a failure on the last attempt is terminal. Requests are
-    hash-partitioned by request_id over ``p`` tasks, each holding 1/p of the budget.
+    hash-partitioned by request_id over ``p`` tasks, each holding 1/p of the budget. A request
+    that exceeds the whole budget isn't sent and gets one attempt with an error, so it costs only
+    its own score; so does any exception of the judge's client.
     """
     p = budget_partitions(requests, partitions, rpm, tpm, safety)
+    limit = J.budget_limit(tpm, safety)
     rpm_share, tpm_share = rpm / p, J.budget_limit(tpm, safety) / p
     t0 = (start or dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc))
     names = [f.name for f in JUDGE_CALLS.fields]
@@ -121,7 +123,13 @@ def call_judge(requests: DataFrame, spec: jb.JudgeSpec, rpm: int = J.DEFAULT_RPM
             rows = []
             for req in pdf.to_dict("records"):
                 estimate = int(req["prompt_chars"]) // 4 + int(req["max_tokens"])
-                for attempt in range(int(req.get("first_attempt") or 1), retries + 1):
+                first = int(req.get("first_attempt") or 1)
+                if estimate > limit:
+                    ts = pd.Timestamp(clock.now(), unit="s", tz="UTC")
+                    rows.append({**{k: req.get(k) for k in names}, "attempt": retries, "ts": ts, "logged_at": ts, "tokens": None,
+                                 "reply": None, "error": f"ValueError: about {estimate} tokens exceed the budget of {limit} a minute"})
+                    continue
+                for attempt in range(first, retries + 1):
                     throttle.wait_for(estimate)
                     started = clock.now()
                     try:
@@ -129,6 +137,8 @@ def call_judge(requests: DataFrame, spec: jb.JudgeSpec, rpm: int = J.DEFAULT_RPM
                         error = None
                     except jb.JudgeError as exc:
                         reply, tokens, error = None, None, str(exc)
+                    except Exception as exc:  # a client's own failure must not end the other requests
+                        reply, tokens, error = None, None, f"{type(exc).__name__}: {exc}"
                     throttle.record(started, tokens if tokens is not None else estimate)
                     ts = pd.Timestamp(started, unit="s", tz="UTC")
                     rows.append({**{k: req.get(k) for k in names}, "attempt": attempt, "ts": ts, "logged_at": ts,

@@ -471,13 +471,13 @@ def pass_rate_intervals(spark: SparkSession, root: str, z: float = WILSON_Z) ->
 
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per baseline run: mean correctness and its change from the previous baseline run of the
-    same dataset and judge (by start time), to tell judge or data drift from fine-tuning effects."""
+    same dataset, judge, model and rubric (by start time), to tell judge or data drift from other effects."""
     t = Tables(spark, root)
     eff = effective_scores(t.metric_scores.where(F.col("metric") == CORRECTNESS))
     means = eff.groupBy("run_id").agg(F.avg("score").alias("correctness_avg"), F.count(F.lit(1)).alias("n"))
-    runs = t.runs.where(F.col("kind") == "baseline").select("run_id", "dataset", "judge", "started_at")
-    # One row per baseline run: the window holds a dataset's and judge's runs, bounded by the runs table.
-    w = Window.partitionBy("dataset", "judge").orderBy("started_at", "run_id")
+    runs = t.runs.where(F.col("kind") == "baseline").select("run_id", "dataset", "judge", "model", "rubric_hash", "started_at")
+    # One row per baseline run: the window holds runs with equal settings, bounded by the runs table.
+    w = Window.partitionBy("dataset", "judge", "model", "rubric_hash").orderBy("started_at", "run_id")
     per_run = runs.join(means, "run_id")
     return per_run.select(
         "dataset", "judge", "run_id", "started_at", "n", "correctness_avg",

@@ -115,13 +115,13 @@ def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: i
 
 def checkpoint_losses(token_losses: DataFrame) -> DataFrame:
     """Per run and checkpoint step: token-weighted loss over response tokens, tokens and rows."""
-    rows = drop_copies(token_losses.select("run_id", "step", "row_id", "loss", "mask"))
     pairs = F.arrays_zip(F.col("loss").alias("l"), F.col("mask").alias("m"))
     counted = F.filter(pairs, lambda p: F.coalesce(p["m"], F.lit(False)) & p["l"].isNotNull())
-    per_row = rows.select(
+    # Copies go after each row is down to two numbers, so no token array is moved.
+    per_row = drop_copies(token_losses.select(
         "run_id", "step", "row_id",
         F.size(counted).cast("long").alias("n"),
-        F.aggregate(counted, F.lit(0.0), lambda acc, p: acc + p["l"]).alias("s"))
+        F.aggregate(counted, F.lit(0.0), lambda acc, p: acc + p["l"]).alias("s")))
     out = per_row.groupBy("run_id", "step").agg(
         F.sum("s").alias("loss_sum"), F.sum("n").alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_rows"))
     return out.select("run_id", "step",
