@@ -140,7 +140,7 @@ def candidate_windows(texts: DataFrame, window: int, per_automaton: int = 4000,
     phrases = land(read_phrases(with_ids(texts, sources.select("doc_id")).join(sources, "doc_id"), window)
                    .select(F.col("doc_id").alias("first"), "words").select(automaton, "words").distinct(), "phrases")
     routes = land(found.select("doc_id", automaton).distinct(), "routes")
-    streamed = (with_ids(texts, land(routes.select("doc_id").distinct(), "streamed")).join(routes, "doc_id"))
+    streamed = with_ids(texts, routes, "inner")
     # An automaton that many documents need is built in several tasks, each with a part of them.
     parts = land(streamed.groupBy("automaton").agg((F.sum(F.octet_length("text")) / task_bytes + 1).cast("int").alias("parts")), "parts")
     streamed = streamed.join(F.broadcast(parts), "automaton").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))

@@ -30,9 +30,9 @@ def land(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi", most_sent: int = 5_000_000) -> DataFrame:
-    """The rows of ``df`` whose ``doc_id`` is in the landed table ``ids`` (or isn't, for left_anti).
+    """Join ``df`` by ``doc_id`` with the landed table ``ids``, which has few numbers in each row.
 
-    Up to ``most_sent`` ids go to all executors, so texts stay where they are; more of them are
+    Up to ``most_sent`` rows go to all executors, so texts stay where they are; more of them are
     joined by a shuffle.
     """
     return df.join(F.broadcast(ids) if ids.count() <= most_sent else ids, "doc_id", how)
