@@ -226,7 +226,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
               .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
               .agg(F.count("*").alias("met"), F.min(asked).alias("asked")).where("met >= asked").select("a", "b"))
     more = similar(across, sets, texts, n, percent)
-    groups = components(links.union(more).union(equal.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+    # The stars found so far connect what the links do, so few rounds are left.
+    stars = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    groups = components(stars.union(more).union(equal.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
