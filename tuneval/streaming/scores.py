@@ -53,20 +53,34 @@ def summary_deltas(before: DataFrame, after: DataFrame, runs: DataFrame) -> Data
         F.sum(passes("new") - passes("old")).cast("long").alias("n_pass"))
 
 
-def apply_deltas(spark: SparkSession, state_path: str, deltas: DataFrame) -> None:
-    """Add deltas to the summary state table (one row per run and metric, rewritten whole)."""
-    old = existing_table(spark, state_path, spark.createDataFrame([], SUMMARY_STATE))
-    rows = deltas.select(*SUMMARY_STATE.fieldNames())
-    if old is not None:
-        rows = rows.unionByName(old)
-    merged = rows.groupBy("run_id", "metric").agg(
-        F.sum("score_sum").alias("score_sum"), F.sum("n").alias("n"), F.sum("n_pass").alias("n_pass"))
-    merged.checkpoint().write.mode("overwrite").parquet(state_path)
-
-
-def summary_view(spark: SparkSession, state_path: str) -> DataFrame:
-    """The summary: mean, pass rate and count per run and metric with at least one score."""
-    s = spark.read.schema(SUMMARY_STATE).parquet(state_path).where(F.col("n") > 0)
+def merge_batch(batch: DataFrame, batch_id: int, runs: DataFrame, table: str, state: str,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a batch into the scores table and store what it changes in the summary.
+
+    The change is stored under the batch's id before the table is touched. A batch that was
+    stopped anywhere and is repeated finds its change there and keeps it: compared with a table
+    that already has some of the batch, the change would come out too small.
+    """
+    spark = batch.sparkSession
+    own = f"{state}/batch={batch_id}"
+
+    def store_change(before: DataFrame, after: DataFrame) -> None:
+        stored = existing_table(spark, own, spark.createDataFrame([], SUMMARY_STATE))
+        if stored is None or stored.isEmpty():
+            # One row per run and metric at most, in one file, which is there as a whole or not at all.
+            change = summary_deltas(before, after, runs).select(*SUMMARY_STATE.fieldNames())
+            change.repartition(1).write.mode("overwrite").parquet(own)
+
+    upsert(batch, table, buckets, store_change)
+
+
+def summary_view(spark: SparkSession, state: str) -> DataFrame:
+    """The sum of all batches' changes: mean, pass rate and count per run and metric with a score."""
+    none = spark.createDataFrame([], SUMMARY_STATE)
+    changes = existing_table(spark, state, none)
+    s = ((none if changes is None else changes).groupBy("run_id", "metric")
+         .agg(F.sum("score_sum").alias("score_sum"), F.sum("n").alias("n"), F.sum("n_pass").alias("n_pass"))
+         .where(F.col("n") > 0))
     return s.select("run_id", "metric", (F.col("score_sum") / F.col("n")).alias("avg_score"),
                     (F.col("n_pass") / F.col("n")).alias("pass_rate"), "n")
 
@@ -75,9 +89,7 @@ def stream_summary(spark: SparkSession, landing: str, runs: DataFrame, table: st
                    checkpoint: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int | None = 1) -> DataFrame:
     """Keep the scores table and the metric summary current as attempts land; return the summary."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def on_change(before: DataFrame, after: DataFrame) -> None:
-            apply_deltas(spark, state, summary_deltas(before, after, runs))
-        upsert(batch, table, buckets, on_change)
+        merge_batch(batch, batch_id, runs, table, state, buckets)
 
     run_available(landing_stream(spark, landing, "metric_scores", files_per_batch), handle, checkpoint,
                   "metric_summary")
