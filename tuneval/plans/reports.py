@@ -269,29 +269,31 @@ def _qa_text(qa_rows: DataFrame) -> DataFrame:
     return C.qa_by_row(qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
 
 
-def passing_pool(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, min_score: float = PASSING_MIN) -> DataFrame:
+def passing_answers(cases: DataFrame, runs: DataFrame, min_score: float = PASSING_MIN) -> DataFrame:
     """Tuned runs' cases with correctness >= ``min_score`` and both runs' answers, from a case table."""
-    pool = (C.pair_sides(cases, runs).groupBy("tuned_run_id", "row_id")
+    return (C.pair_sides(cases, runs).groupBy("tuned_run_id", "row_id")
             .agg(C.has_side(True).alias("t"), F.max(F.when(F.col("is_tuned"), F.col("relevancy"))).alias("relevancy"),
                  F.max(F.when(F.col("is_tuned"), F.col("correctness"))).alias("correctness"),
                  C.side("answer", True).alias("finetuned_answer"), C.side("answer", False).alias("baseline_answer"))
-            .where(F.col("t") & (F.col("correctness") >= F.lit(min_score))))
-    return (pool.join(_qa_text(qa_rows), "row_id", "left")
-            .select(F.col("tuned_run_id").alias("run_id"), "row_id", "question", "expected_answer", "baseline_answer",
-                    "finetuned_answer", "relevancy", "correctness"))
+            .where(F.col("t") & (F.col("correctness") >= F.lit(min_score)))
+            .drop("t").withColumnRenamed("tuned_run_id", "run_id"))
 
 
 def passing_cases(spark: SparkSession, root: str) -> DataFrame:
     """Tuned runs' cases with correctness >= 0.60, with all answers and both scores."""
     t = Tables(spark, root)
-    return passing_pool(case_table(t), t.runs, t.qa_rows)
+    return (passing_answers(case_table(t), t.runs).join(_qa_text(t.qa_rows), "row_id", "left")
+            .select("run_id", "row_id", "question", "expected_answer", "baseline_answer", "finetuned_answer",
+                    "relevancy", "correctness"))
 
 
-def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The top k of each run's passing pool by correctness, with the pool's size."""
+def best_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's top k passing cases by correctness from a case table, with the number that passed."""
+    pool = passing_answers(cases, runs)
     sizes = pool.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_passing"))
+    # Questions are joined to the k best only.
     best = top_k(pool, ["run_id"], [F.col("correctness").desc(), F.col("row_id")], k)
-    return (best.join(per_run_table(sizes), "run_id")
+    return (best.join(per_run_table(sizes), "run_id").join(_qa_text(qa_rows), "row_id", "left")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
                     "baseline_answer", "finetuned_answer", "relevancy", "correctness", "n_passing"))
 
@@ -299,9 +301,8 @@ def best_of(pool: DataFrame, k: int = TOP_K) -> DataFrame:
 def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's top k passing cases by correctness, with the number that passed."""
     t = Tables(spark, root)
-    # The pool feeds both the ranking and its size: checkpoint the case table once so the
-    # generations and scores are aggregated once.
-    return best_of(passing_pool(case_table(t).checkpoint(), t.runs, t.qa_rows), k)
+    # The cases feed both the ranking and its size: aggregate generations and scores once.
+    return best_of(case_table(t).checkpoint(), t.runs, t.qa_rows, k)
 
 
 def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -387,20 +388,23 @@ def rubric_consistency(spark: SparkSession, root: str) -> DataFrame:
                       "baseline_rubric", "n_score_rubrics", mismatch.alias("mismatch"))
 
 
-def _summary(t: Tables) -> DataFrame:
-    return summarize(effective_scores(t.metric_scores), t.runs)
+def _both_sides(per_run: DataFrame, runs: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Values of a table with one row per run (and other ``keys``), as ``t_`` (tuned) and ``b_`` (baseline)
+    columns of each comparison. The table is computed once for both sides."""
+    pick = lambda value, of: F.max(F.when(of, F.col(value)))
+    tuned = F.col("is_tuned")
+    return (C.pair_sides(per_run, runs).groupBy("tuned_run_id", *keys)
+            .agg(C.has_side(True).alias("has_tuned"), *(pick(v, tuned).alias(f"t_{v}") for v in values),
+                 *(pick(v, ~tuned).alias(f"b_{v}") for v in values)))
 
 
 def deltas(t: Tables) -> DataFrame:
     """Per tuned run and metric: baseline and tuned means and pass rates, and their changes."""
-    summ = _summary(t)
-    pairs = C.tuned_pairs(t.runs)
-    tuned = (pairs.join(summ.withColumnRenamed("run_id", "tuned_run_id"), "tuned_run_id")
-             .select("tuned_run_id", "baseline_run_id", "metric",
-                     F.col("avg_score").alias("tuned_avg"), F.col("pass_rate").alias("tuned_pass_rate")))
-    base = summ.select(F.col("run_id").alias("baseline_run_id"), "metric",
-                       F.col("avg_score").alias("b_avg"), F.col("pass_rate").alias("b_pass"))
-    j = tuned.join(base, ["baseline_run_id", "metric"], "left")
+    summary = summarize(effective_scores(t.metric_scores), t.runs)
+    sides = _both_sides(summary, t.runs, ["metric"], ["avg_score", "pass_rate"]).where("has_tuned")
+    j = (sides.join(per_run_table(C.tuned_pairs(t.runs)), "tuned_run_id")
+         .withColumnsRenamed({"t_avg_score": "tuned_avg", "t_pass_rate": "tuned_pass_rate",
+                              "b_avg_score": "b_avg", "b_pass_rate": "b_pass"}))
     b_avg, b_pass = F.coalesce("b_avg", F.lit(0.0)), F.coalesce("b_pass", F.lit(0.0))
     diff = F.col("tuned_avg") - b_avg
     return j.select(
@@ -422,10 +426,7 @@ def _verdicts(t: Tables) -> DataFrame:
     eff = effective_scores(t.metric_scores.where(F.col("metric") == CORRECTNESS))
     means = eff.groupBy("run_id").agg(F.avg("score").alias("mean"))
     pairs = C.tuned_pairs(t.runs)
-    j = (pairs.join(means.select(F.col("run_id").alias("tuned_run_id"), F.col("mean").alias("t_mean")),
-                    "tuned_run_id", "left")
-         .join(means.select(F.col("run_id").alias("baseline_run_id"), F.col("mean").alias("b_mean")),
-               "baseline_run_id", "left"))
+    j = pairs.join(_both_sides(means, t.runs, [], ["mean"]), "tuned_run_id", "left")
     change = round_half_up(F.coalesce("t_mean", F.lit(0.0)) - F.coalesce("b_mean", F.lit(0.0)), 4)
     return j.select(F.col("tuned_run_id").alias("run_id"), "baseline_run_id",
                     change.alias("correctness_change"), verdict_label(change).alias("verdict"),

@@ -16,7 +16,9 @@ def existing_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
     """The table at ``path`` read with the schema of ``like``, or None when nothing is there yet."""
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
