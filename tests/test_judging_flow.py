@@ -8,7 +8,7 @@ from tuneval.backends.judge import Throttle, VirtualClock
 from tuneval.operators.model_calls import call_judge as send
 from tuneval.plans import checkpoints, evaluation
 from tuneval.plans.evaluation import REPLAY_JUDGE, replay_requests
-from tuneval.sources.tables import read_table
+from tuneval.sources.tables import SCHEMAS, read_table
 
 METRIC_DEFS = [
     {"metric": "AnswerRelevancyMetric", "needs_context": False, "rubric": None, "reply_schema": "verdicts",
@@ -105,3 +105,13 @@ def test_resumed_scoring_equals_uninterrupted(spark, tmp_path):
             for r in full.where(F.col("score").isNotNull()).collect()}
     got = {(r["run_id"], r["row_id"], r["metric"]): r["score"] for r in resumed.collect()}
     assert got == pytest.approx(want)
+
+
+def test_cases_added_between_restarts_are_scored(spark, tmp_path):
+    root = _eval_tables(spark, tmp_path)
+    every = read_table(spark, root, "generations").collect()
+    generations = lambda n: spark.createDataFrame([r for r in every if r["row_id"] < n], SCHEMAS["generations"])
+    for n in (3, 6, 6):
+        generations(n).write.mode("overwrite").parquet(f"{root}/generations.parquet")
+        rows = evaluation.resume_scoring(spark, root).where("metric = 'Correctness'").collect()
+        assert sorted((r["run_id"], r["row_id"]) for r in rows) == [(r, i) for r in ("b", "t") for i in range(n)]

@@ -229,20 +229,29 @@ def resubmit_invalid_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_scoring(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
     """Restart scoring from the checkpoint: score only cases it lacks, append their progress lines
-    after the run's last line, and land the latest score of every case and metric."""
+    after the run's last line, and land the latest score of every case and metric.
+
+    Lines that earlier restarts appended count as recorded, so it may be stopped and restarted at
+    any point, also with new cases in between.
+    """
     t = Tables(spark, root)
-    existing = t.checkpoint_lines
-    gens = t.generations.join(pending(t.generations, existing), ["run_id", "row_id"], "left_semi")
+    out = work_dir(spark, "resume_scoring", root)
+    given = t.checkpoint_lines.select("run_id", "line_no", "line")
+    shape = spark.createDataFrame([], "run_id string, row_id long, line_no long, line string")
+
+    def recorded() -> DataFrame:
+        added = existing_table(spark, f"{out}/added", shape)
+        return given if added is None else given.unionByName(added.drop("row_id"))
+
+    lines = recorded()
+    gens = t.generations.join(pending(t.generations, lines), ["run_id", "row_id"], "left_semi")
     fresh = _score_runs(spark, root, None, spec, generations=gens, name="resume_scoring_scores")
-    base = existing.groupBy("run_id").agg(F.max("line_no").alias("base"))
+    last = lines.groupBy("run_id").agg(F.max("line_no").alias("last"))
     new_lines = rank_within(progress_lines(gens, fresh, t.qa_rows), ["run_id"], [F.col("row_id")], "n", base=1)
-    numbered = (new_lines.join(per_run_table(base), "run_id", "left")
-                .select("run_id", (F.coalesce("base", F.lit(0)) + F.col("n")).alias("line_no"), "line"))
-    out = work_dir(spark, "resume_scoring", root)
-    append_new(existing.select("run_id", "line_no", "line"), f"{out}/lines", ["run_id", "line_no"])
-    append_new(numbered, f"{out}/lines", ["run_id", "line_no"])
-    lines = spark.read.schema(existing.schema).parquet(f"{out}/lines")
-    return land_lines(lines, f"{out}/landed")
+    numbered = (new_lines.join(per_run_table(last), "run_id", "left")
+                .select("run_id", "row_id", (F.coalesce("last", F.lit(0)) + F.col("n")).cast("long").alias("line_no"), "line"))
+    append_new(numbered, f"{out}/added", ["run_id", "row_id"])
+    return land_lines(recorded(), f"{out}/landed")
 
 
 def evaluate_baseline(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
