@@ -22,10 +22,14 @@ def components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        both = edges.union(edges.select("b", "a"))
+        both = two_rows(edges, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        edges, before = land(smaller.select("a", F.col("least").alias("b"))
-                             .union(smaller.select("b", "least")).where("a > b").distinct(), "links"), now
+        stars = two_rows(larger.join(least, "a"), ("a", "least"), ("b", "least"))
+        edges, before = land(stars.where("a > b").distinct(), "links"), now
+
+
+def two_rows(rows: DataFrame, one: tuple[str, str], two: tuple[str, str]) -> DataFrame:
+    """Both pairs of columns of each row, as ``a`` and ``b``; a union would plan and compute ``rows`` twice."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in (one, two)))))
