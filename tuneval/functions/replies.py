@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tuneval.functions.text import LF, WHITESPACE
+
 # The reply schemas a judge request may ask for, and the verdict words a 'verdicts' reply may use.
 SCORE_SCHEMA = "score"
 VERDICTS_SCHEMA = "verdicts"
@@ -178,3 +180,55 @@ def _checkpoint_line_udf(line: pd.Series) -> pd.DataFrame:
 def checkpoint_line(line: Column | str) -> Column:
     """Struct of usable, idx and scores (map of metric to numeric score) for one raw line."""
     return _checkpoint_line_udf(F.col(line) if isinstance(line, str) else line)
+
+
+class _Written(str):
+    """A JSON number as it is written."""
+
+
+def _is_filled(value) -> bool:
+    return float(value) != 0 if isinstance(value, _Written) else bool(value)
+
+
+def _as_text(value) -> str:
+    """A JSON value as plain text: strings and numbers as they are, a list's items stripped, a line each."""
+    if value is None:
+        return ""
+    if isinstance(value, str):
+        return _encodable(value)
+    if isinstance(value, list):
+        return LF.join(_as_text(v).strip(WHITESPACE) for v in value if v is not None and v != "")
+    return _json_text(value)
+
+
+def parse_record(record: str | None) -> dict:
+    """The members of a record that is exactly one JSON object: their texts, and which are filled.
+
+    Null, '', 0, false and empty lists and objects are not filled.
+    """
+    try:
+        value = json.loads(record or "", parse_int=_Written, parse_float=_Written, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        value = None
+    if not isinstance(value, dict):
+        return {"readable": False, "texts": None, "filled": None}
+    return {"readable": True, "texts": {_encodable(k): _as_text(v) for k, v in value.items()},
+            "filled": [_encodable(k) for k, v in value.items() if _is_filled(v)]}
+
+
+RECORD_FIELDS = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("texts", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("filled", T.ArrayType(T.StringType())),
+])
+
+
+@F.pandas_udf(RECORD_FIELDS)
+def _record_fields_udf(record: pd.Series) -> pd.DataFrame:
+    rows = [parse_record(None if pd.isna(r) else r) for r in record]
+    return pd.DataFrame(rows, columns=RECORD_FIELDS.fieldNames())
+
+
+def record_fields(record: Column | str) -> Column:
+    """Struct of readable, texts (map of member to text) and filled (names) for one raw record."""
+    return _record_fields_udf(F.col(record) if isinstance(record, str) else record)

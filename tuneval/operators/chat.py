@@ -8,6 +8,8 @@ array, so it stays in the JVM and in whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +51,13 @@ def role_name(role: Column) -> Column:
             .when(role == MODEL, F.col("model_role")).otherwise(role))
 
 
-def render_turn(role_label: Column, content: Column) -> Column:
-    return F.concat(F.col("turn_open"), role_label, F.lit(LF), content, F.col("turn_close"))
+def render_turn(role_label: Column, content: Column, field: Callable[[str], Column] = F.col) -> Column:
+    """One turn; ``field`` gives the template's fields by name."""
+    return F.concat(field("turn_open"), role_label, F.lit(LF), content, field("turn_close"))
 
 
-def generation_prompt() -> Column:
-    return F.concat(F.col("turn_open"), F.col("model_role"), F.lit(LF))
+def generation_prompt(field: Callable[[str], Column] = F.col) -> Column:
+    return F.concat(field("turn_open"), field("model_role"), F.lit(LF))
 
 
 def render_messages(messages: Column, add_generation_prompt: bool = False) -> Column:
@@ -66,10 +69,10 @@ def render_messages(messages: Column, add_generation_prompt: bool = False) -> Co
     return F.concat(*parts)
 
 
-def prompt_text(question: Column, system_prompt: str) -> Column:
+def prompt_text(question: Column, system_prompt: str, field: Callable[[str], Column] = F.col) -> Column:
     """bos + the user turn + an open model turn: what a model answers."""
-    return F.concat(F.col("bos"), render_turn(F.col("user_role"), user_content(question, system_prompt)),
-                    generation_prompt())
+    return F.concat(field("bos"), render_turn(field("user_role"), user_content(question, system_prompt), field),
+                    generation_prompt(field))
 
 
 def training_text(question: Column, answer: Column, system_prompt: str) -> Column:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneval.operators.scores import CORRECTNESS
+from tuneval.operators.joins import per_run_table
 from tuneval.plans import reports
+from tuneval.plans.sft import checkpoint_losses
 from tuneval.session import work_dir
 from tuneval.sources.tables import Tables
 
@@ -62,3 +64,21 @@ def compare_runs(spark: SparkSession, root: str, out: str | None = None) -> Data
             done.result()
     report = deltas_with_verdict(reports.deltas(t))
     return spark.read.schema(report.schema).parquet(f"{out}/delta_report").select(*report.columns)
+
+
+def finetune_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each fine-tuning run's validation loss beside the change in correctness its tuned models reached."""
+    t = Tables(spark, root)
+    # One row per checkpoint: both the best and the last one come from the same pass over the losses.
+    losses = checkpoint_losses(t.token_losses).where("val_loss is not null")
+    trained = losses.groupBy("run_id").agg(F.min(F.struct("val_loss", "step")).alias("best"),
+                                           F.max_by("val_loss", "step").alias("final_loss"))
+    tuned = t.runs.where("kind = 'tuned'").select("run_id", "sft_run_id").distinct()
+    reached = (reports.verdicts(t).where("both_scored").select("run_id", "correctness_change").distinct()
+               .join(per_run_table(tuned), "run_id").groupBy("sft_run_id")
+               .agg(F.count("*").alias("n_compared"), F.avg("correctness_change").alias("mean_change"),
+                    F.max("correctness_change").alias("max_change")))
+    return (t.runs.where("kind = 'sft'").select("run_id").distinct().join(trained, "run_id", "left")
+            .withColumnRenamed("run_id", "sft_run_id").join(reached, "sft_run_id", "left")
+            .select("sft_run_id", F.col("best.step").alias("best_step"), F.col("best.val_loss").alias("best_loss"),
+                    "final_loss", F.coalesce("n_compared", F.lit(0)).alias("n_compared"), "mean_change", "max_change"))

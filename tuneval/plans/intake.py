@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tuneval.functions.keys import DEFAULT_SEED, seeded_key
+from tuneval.functions.replies import record_fields
 from tuneval.functions.text import coerce_list, coerce_string, has_text, strip_ws
 from tuneval.operators.cases import qa_by_row
 from tuneval.operators.datasets import GOLDEN, TRAIN, VALIDATION, context_coverage as coverage_of
 from tuneval.operators.datasets import dataset_metrics
+from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within, top_k
-from tuneval.session import work_dir
+from tuneval.session import fresh_dir, work_dir
 from tuneval.sources.tables import QA_ROWS, Tables
 
 # Field aliases, in priority order, for each role a dataset column can play.
@@ -183,6 +185,47 @@ def ingest_qa_dataset(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest(spark, table_path(root, "qa_rows"), out or work_dir(spark, "ingest_qa_dataset", root))
 
 
+def ingest_records(records: DataFrame, out: str) -> DataFrame:
+    """Land raw JSON records of datasets that each name their fields in their own way.
+
+    A dataset's question, answer and context are the first of their aliases that any of its records
+    fills. Valid records go to ``out/clean`` by split, others with their reason to ``out/quarantine``,
+    and the chosen fields of each dataset to ``out/fields``. Returns what was written.
+    """
+    spark = records.sparkSession
+    parsed = (records.select("record_id", "dataset", "split", "record").distinct()
+              .withColumn("r", record_fields("record")).select("record_id", "dataset", "split", "r.*"))
+    parsed.write.parquet(f"{out}/parsed")
+    parsed = spark.read.schema(parsed.schema).parquet(f"{out}/parsed")
+
+    first_filled = lambda aliases: F.coalesce(*(F.when(F.max(F.array_contains("filled", a)), F.lit(a)) for a in aliases))
+    fields = parsed.groupBy("dataset").agg(first_filled(QUESTION_ALIASES).alias("question_field"),
+                                           first_filled(ANSWER_ALIASES).alias("answer_field"),
+                                           first_filled(CONTEXT_ALIASES).alias("context_field"))
+    fields.write.parquet(f"{out}/fields")
+    fields = spark.read.schema(fields.schema).parquet(f"{out}/fields").withColumnRenamed("dataset", "of")
+
+    text = lambda role: F.when(F.col("readable"), F.coalesce(F.col("texts")[F.col(f"{role}_field")], F.lit("")))
+    reason = (F.when(~F.col("readable"), F.lit("broken_record"))
+              .when(F.col("question_field").isNull() | F.col("answer_field").isNull(), F.lit("no_fields"))
+              .when(F.col("question") == "", F.lit("missing_question"))
+              .when(F.col("answer") == "", F.lit("missing_answer")))
+    checked = (parsed.join(per_run_table(fields), F.col("dataset").eqNullSafe(F.col("of")))
+               .withColumns({"question": strip_ws(text("question")), "answer": strip_ws(text("answer")), "context": text("context")})
+               .withColumn("reason", reason)
+               .select("record_id", "dataset", "question", "answer", "context", F.col("reason").isNull().alias("valid"), "reason", "split"))
+    checked.where("valid").write.partitionBy("split").parquet(f"{out}/clean")
+    checked.where("not valid").write.parquet(f"{out}/quarantine")
+    read = lambda part: spark.read.schema(checked.schema).parquet(f"{out}/{part}")
+    return read("clean").unionByName(read("quarantine")).select(
+        "record_id", "dataset", "split", "question", "answer", "context", "valid", "reason")
+
+
+def ingest_source_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the raw records of further datasets, whatever their fields are called."""
+    return ingest_records(Tables(spark, root).source_records, out or fresh_dir(spark, "source_records"))
+
+
 def valid_sft_rows(qa_rows: DataFrame) -> DataFrame:
     """Distinct train and validation rows whose stripped question and answer are non-empty."""
     rows = split_rows(qa_rows.select("row_id", "dataset", "split", "question", "answer"), TRAIN, VALIDATION)

@@ -422,7 +422,8 @@ def delta_report(spark: SparkSession, root: str) -> DataFrame:
     return deltas(Tables(spark, root))
 
 
-def _verdicts(t: Tables) -> DataFrame:
+def verdicts(t: Tables) -> DataFrame:
+    """Each tuned run's change in mean correctness, and whether both runs have scores."""
     eff = effective_scores(t.metric_scores.where(F.col("metric") == CORRECTNESS))
     means = eff.groupBy("run_id").agg(F.avg("score").alias("mean"))
     pairs = C.tuned_pairs(t.runs)
@@ -430,12 +431,13 @@ def _verdicts(t: Tables) -> DataFrame:
     change = round_half_up(F.coalesce("t_mean", F.lit(0.0)) - F.coalesce("b_mean", F.lit(0.0)), 4)
     return j.select(F.col("tuned_run_id").alias("run_id"), "baseline_run_id",
                     change.alias("correctness_change"), verdict_label(change).alias("verdict"),
-                    (change < 0).alias("regressed"), F.col("b_mean").isNull().alias("baseline_missing"))
+                    (change < 0).alias("regressed"), F.col("b_mean").isNull().alias("baseline_missing"),
+                    (F.col("t_mean").isNotNull() & F.col("b_mean").isNotNull()).alias("both_scored"))
 
 
 def verdict(spark: SparkSession, root: str) -> DataFrame:
     """Each tuned run's change in mean correctness, labelled significant, moderate or marginal."""
-    return _verdicts(Tables(spark, root))
+    return verdicts(Tables(spark, root)).drop("both_scored")
 
 
 def judge_consistency(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,19 @@ def training_plan(spark: SparkSession, root: str, epochs: int = EPOCHS, batch: i
             .select("dataset", "n_rows", "total_steps", "warmup_steps"))
 
 
+def check_prompt_format(spark: SparkSession, root: str, system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
+    """Which template each generation prompt follows to the letter; a tuned model answers others worse."""
+    t = Tables(spark, root)
+    prompts = drop_copies(t.context_generations.select("run_id", "row_id", "prompt"))
+    questions = drop_copies(t.qa_rows.select("row_id", "question")).where(has_text("question"))
+    templates = t.chat_templates.agg(F.collect_set(F.struct("template", *chat.TEMPLATE_FIELDS)).alias("templates"))
+    fits = lambda tpl: F.col("prompt") == chat.prompt_text(F.col("question"), system_prompt, lambda name: tpl[name])
+    template = F.array_min(F.transform("templates", lambda tpl: F.when(fits(tpl), tpl["template"])))
+    return (prompts.join(questions, "row_id", "left").crossJoin(F.broadcast(templates))
+            .select("run_id", "row_id", "prompt", template.alias("template"))
+            .withColumn("matches", F.col("template").isNotNull()))
+
+
 def checkpoint_losses(token_losses: DataFrame) -> DataFrame:
     """Per run and checkpoint step: token-weighted loss over response tokens, tokens and rows."""
     pairs = F.arrays_zip(F.col("loss").alias("l"), F.col("mask").alias("m"))

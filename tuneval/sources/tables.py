@@ -119,6 +119,13 @@ CONVERSATIONS = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+SOURCE_RECORDS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("split", T.StringType()),
+    T.StructField("record", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "runs": RUNS,
     "metric_defs": METRIC_DEFS,
@@ -130,6 +137,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "checkpoint_lines": CHECKPOINT_LINES,
     "token_losses": TOKEN_LOSSES,
     "conversations": CONVERSATIONS,
+    "context_runs": RUNS,
+    "context_generations": T.StructType([*GENERATIONS.fields, T.StructField("prompt", T.StringType())]),
+    "context_calls": JUDGE_CALLS,
+    "source_records": SOURCE_RECORDS,
 }
 
 
