@@ -15,14 +15,15 @@ from tuneval.backends.generator import GeneratorSpec
 from tuneval.backends.judge import JudgeSpec
 from tuneval.backends.tokenizer import TokenizerSpec
 from tuneval.functions import judge as J
+from tuneval.functions.text import non_empty
 from tuneval.operators import cases as C
 from tuneval.operators import chat
 from tuneval.operators.calls import CALL_KEY, with_reply_status
-from tuneval.operators.datasets import run_metrics
+from tuneval.operators.datasets import GOLDEN, context_coverage, run_metrics
 from tuneval.operators.metrics import askable, metric_requests, scores_from_attempts
 from tuneval.operators.model_calls import call_judge as send_requests
 from tuneval.operators.model_calls import generate
-from tuneval.operators.scores import CORRECTNESS, RELEVANCY, effective_scores, summarize
+from tuneval.operators.scores import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY, effective_scores, summarize
 from tuneval.operators.tokens import decode_column
 from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within
@@ -138,12 +139,13 @@ def score_requests(spark: SparkSession, requests: DataFrame, metric_defs: DataFr
 
 
 def score_generations(spark: SparkSession, root: str, generations: DataFrame, spec: JudgeSpec, log: str,
-                      metrics: tuple[str, ...] | None = None) -> DataFrame:
+                      metrics: tuple[str, ...] | None = None, runs: DataFrame | None = None) -> DataFrame:
     """metric_scores rows for the cases of ``generations``: every active metric (or ``metrics``),
     judged with ``spec``; every judge attempt is logged once at ``log``."""
     t = Tables(spark, root)
-    cases = judge_inputs(generations, t.qa_rows, t.runs)
-    active = run_metrics(t.runs, t.qa_rows, t.metric_defs).join(
+    runs = t.runs if runs is None else runs
+    cases = judge_inputs(generations, t.qa_rows, runs)
+    active = run_metrics(runs, t.qa_rows, t.metric_defs).join(
         t.metric_defs.select("metric", "reply_schema", "rubric"), "metric")
     if metrics:
         active = active.where(F.col("metric").isin(*metrics))
@@ -152,10 +154,11 @@ def score_generations(spark: SparkSession, root: str, generations: DataFrame, sp
 
 
 def _score_runs(spark: SparkSession, root: str, metrics: tuple[str, ...] | None, spec: JudgeSpec,
-                generations: DataFrame | None = None, name: str = "score_cases") -> DataFrame:
+                generations: DataFrame | None = None, name: str = "score_cases",
+                runs: DataFrame | None = None) -> DataFrame:
     gens = generations if generations is not None else Tables(spark, root).generations
     out = work_dir(spark, name, root)
-    scores = score_generations(spark, root, gens, spec, f"{out}/calls", metrics)
+    scores = score_generations(spark, root, gens, spec, f"{out}/calls", metrics, runs)
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.schema(scores.schema).parquet(f"{out}/scores")
 
@@ -165,8 +168,8 @@ def score_cases(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE
     return _score_runs(spark, root, None, spec)
 
 
-def _one_metric(spark: SparkSession, root: str, metric: str, spec: JudgeSpec) -> DataFrame:
-    return _score_runs(spark, root, (metric,), spec, name=f"metric_{metric}").select(
+def _one_metric(spark: SparkSession, root: str, metric: str, spec: JudgeSpec, **tables: DataFrame) -> DataFrame:
+    return _score_runs(spark, root, (metric,), spec, name=f"metric_{metric}", **tables).select(
         "run_id", "row_id", "score", "error", (F.col("score") >= F.lit(0.7)).alias("passed"))
 
 
@@ -181,13 +184,31 @@ def correctness_geval(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN
 
 
 def faithfulness(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
-    """Share of each answer's claims supported by the context, for datasets with enough context."""
-    return _one_metric(spark, root, "FaithfulnessMetric", spec)
+    """Share of each answer's claims supported by the context, for the runs on data with context."""
+    t = Tables(spark, root)
+    return _one_metric(spark, root, FAITHFULNESS, spec, generations=t.context_generations, runs=t.context_runs)
 
 
 def contextual_relevancy(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
-    """Share of context statements relevant to the question, for datasets with enough context."""
-    return _one_metric(spark, root, "ContextualRelevancyMetric", spec)
+    """Share of each golden row's context statements that are relevant to its question.
+
+    It judges the data, not a run's answers; datasets with too little context are left out.
+    """
+    t = Tables(spark, root)
+    covered = context_coverage(t.qa_rows).where("has_context").select("dataset")
+    golden = C.qa_by_row(t.qa_rows.where(F.col("split") == GOLDEN).select("row_id", "dataset", "question", "answer", "context"))
+    cases = (golden.where(non_empty("context")).join(per_run_table(covered), "dataset", "left_semi")
+             .select(F.col("dataset").alias("run_id"), "row_id", F.coalesce("question", F.lit("")).alias("input"),
+                     F.lit("").alias("actual_output"), F.coalesce("answer", F.lit("")).alias("expected_output"),
+                     F.array("context").alias("retrieval_context")))
+    metric = t.metric_defs.where(F.col("metric") == CONTEXTUAL_RELEVANCY).select("metric", "reply_schema", "rubric").limit(1)
+    active = covered.select(F.col("dataset").alias("run_id")).crossJoin(F.broadcast(metric))
+    scores = score_requests(spark, metric_requests(cases, active, spec.name), t.metric_defs, spec,
+                            work_dir(spark, "contextual_relevancy_calls", root))
+    out = fresh_dir(spark, "contextual_relevancy")
+    scores.write.parquet(out)
+    return spark.read.schema(scores.schema).parquet(out).select(
+        F.col("run_id").alias("dataset"), "row_id", "score", "error", (F.col("score") >= F.lit(0.7)).alias("passed"))
 
 
 def replay_requests(judge_calls: DataFrame) -> DataFrame:

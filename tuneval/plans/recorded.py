@@ -9,12 +9,11 @@ from tuneval.functions.judge import extract_json
 from tuneval.functions.numeric import round_half_up
 from tuneval.functions.replies import SCORE_SCHEMA, STATEMENTS_SCHEMA, VERDICTS_SCHEMA, reply_check
 from tuneval.operators.joins import per_run_table
-from tuneval.operators.scores import DEFAULT_THRESHOLD, SCORE_KEY
+from tuneval.operators.scores import DEFAULT_THRESHOLD, FAITHFULNESS, SCORE_KEY
 from tuneval.plans.storage import write_summary_documents
 from tuneval.session import fresh_dir
 from tuneval.sources.tables import Tables
 
-FAITHFULNESS = "FaithfulnessMetric"
 CALL_COLUMNS = ("request_id", "attempt", "run_id", "row_id", "metric", "purpose", "ts", "schema_name", "reply", "error")
 
 
