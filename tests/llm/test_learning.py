@@ -24,6 +24,15 @@ def test_held_out_accuracy(spark, label, train, score, least):
     assert accuracy(score(docs, train(docs, labels)), labels, label) >= least
 
 
+def test_toxic_documents_are_found_in_every_language(spark):
+    root = os.path.join(data_dir(), "sf0.1")
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    seen = score_toxicity(docs, train_toxicity(docs, labels)).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = {r.lang: r.found for r in seen.where("toxic = 1").groupBy("lang").agg(F.avg("predicted").alias("found")).collect()}
+    assert set(found) >= {"de", "en", "es", "fr"} and min(found.values()) >= 0.75, found
+    assert seen.where("toxic = 0").agg(F.avg("predicted")).first()[0] <= 0.01
+
+
 @pytest.mark.parametrize("label, train, score", [("quality", train_quality, score_quality), ("toxic", train_toxicity, score_toxicity)])
 def test_odd_rows_and_missing_labels(spark, label, train, score):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b " * 5000), (4, "é"), (4, "é")], "doc_id long, text string")
