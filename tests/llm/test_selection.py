@@ -31,6 +31,16 @@ def test_shortages_go_to_siblings_before_ancestors(docs):
         assert amount - 1e-6 <= used < amount + 3
 
 
+def test_budget_of_branches_without_weight_goes_to_others(docs):
+    rows = mix_sources(docs, total=180, max_epochs=2, weights={("web", "en", "a"): 0, ("books",): 0}).collect()
+    budget = {(r.domain, r.lang, r.source): r.source_budget for r in rows}
+    words = sum(r.tokens for r in rows if r.source == "b")
+    # Half of the budget is more than two passes over b, so c gets the rest.
+    assert 2 * words < 90 and budget["web", "en", "b"] == 2 * words
+    assert budget["web", "de", "c"] == pytest.approx(180 - 2 * words)
+    assert budget["web", "en", "a"] == budget["books", "en", None] == 0
+
+
 def test_mix_repeats_rows_and_ignores_empty_tables(docs):
     copies = {r.doc_id: r.copies for r in mix_sources(docs, fraction=1.5).collect()}
     drawn = draw_mix(docs, fraction=1.5)

@@ -45,6 +45,10 @@ def source_budgets(sources: DataFrame, path: Sequence[str], total: float, max_ep
     named = [(len(k), "\0".join("" if p is None else "=" + p for p in k), float(w)) for k, w in weights.items()]
     table = spark.createDataFrame(named, "depth int, place string, given double")
     place = lambda depth: F.concat_ws("\0", *(F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in path[:depth]))
+    # What a weight of 0 leaves out can't fill the budget of the branches above it.
+    for depth in range(1, len(path) + 1):
+        unused = [name for at, name, w in named if at == depth and w <= 0]
+        sources = sources.where(~place(depth).isin(unused)) if unused else sources
     budgets = None
     for depth in range(1, len(path) + 1):
         parent = list(path[:depth - 1])
