@@ -1,10 +1,13 @@
 """Source budgets, nearest vectors and URL rules."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tuneval.llm.mixing import draw_mix, mix_sources
+from tests.conftest import data_dir
+from tuneval.llm.mixing import document_mix, draw_mix, mix_sources
 from tuneval.llm.neighbours import nearest
 from tuneval.llm.url_rules import judge_urls
 
@@ -41,6 +44,14 @@ def test_budget_of_branches_without_weight_goes_to_others(docs):
     assert budget["web", "en", "a"] == budget["books", "en", None] == 0
 
 
+def test_documents_are_mixed_to_unequal_weights(spark):
+    rows = (document_mix(spark, os.path.join(data_dir(), "sf0.1")).select("lang", "source", "source_budget").distinct().collect())
+    total = {lang: sum(r.source_budget for r in rows if r.lang == lang) for lang in ("en", "de", "fr", "es")}
+    assert [total[lang] / total["es"] for lang in ("en", "de", "fr")] == pytest.approx([3, 2, 2])
+    english = {r.source: r.source_budget for r in rows if r.lang == "en"}
+    assert [english[s] / english["src2"] for s in ("src0", "src1")] == pytest.approx([2, 0.5])
+
+
 def test_mix_repeats_rows_and_ignores_empty_tables(docs):
     copies = {r.doc_id: r.copies for r in mix_sources(docs, fraction=1.5).collect()}
     drawn = draw_mix(docs, fraction=1.5)

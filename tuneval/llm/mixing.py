@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tuneval.llm.tables import land, read_table, text_or_empty, with_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Target weights of languages among each other, and of sources within each language; 1 where none is given.
+LANGUAGES = {"en": 3, "de": 2, "fr": 2}
+SOURCES = {"src0": 2, "src1": 0.5}
 
 
 def share_out(branches: DataFrame, parent: Sequence[str]) -> DataFrame:
@@ -129,6 +132,15 @@ def by_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", F.regexp_replace("source", r"\d+$", ""))
 
 
+def target_weights(docs: DataFrame) -> dict[tuple[str | None, ...], float]:
+    """``LANGUAGES`` and ``SOURCES`` as weights of the branches that the documents have."""
+    named = F.when(F.col("source").isin(*SOURCES), F.col("source")).alias("source")
+    branches = [tuple(r) for r in docs.select("domain", "lang", named).distinct().collect()]
+    return ({(domain, lang): LANGUAGES[lang] for domain, lang, _ in branches if lang in LANGUAGES}
+            | {branch: SOURCES[branch[2]] for branch in branches if branch[2] in SOURCES})
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document is used when all languages, and the sources of each, weigh the same."""
-    return mix_sources(by_domain(read_table(spark, root, "documents")))
+    """How often each document is used when languages, and the sources of each, have their target weights."""
+    docs = by_domain(read_table(spark, root, "documents"))
+    return mix_sources(docs, weights=target_weights(docs))
