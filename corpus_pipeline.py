@@ -32,11 +32,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw four fifths of the words so that languages, and the sources of each, come close to equal shares.
+    """Draw as many words as there are, so that languages, and the sources of each, come close to equal shares.
 
-    No document is drawn twice, so large sources are cut and small ones are used in full.
+    What large sources give up goes to small ones, whose documents are used up to four times.
     """
-    return draw_mix(by_domain(docs), fraction=0.8, max_epochs=1).select(*docs.columns)
+    return draw_mix(by_domain(docs), fraction=1.0, max_epochs=4).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tuneval.llm.mixing import document_mix, draw_mix, mix_sources
 from tuneval.llm.neighbours import nearest
@@ -52,6 +53,13 @@ def test_documents_are_mixed_to_unequal_weights(spark):
     assert [english[s] / english["src2"] for s in ("src0", "src1")] == pytest.approx([2, 0.5])
 
 
+def test_corpus_keeps_all_words_when_mixed(spark):
+    even = spark.createDataFrame([(i, "en", f"web{i % 4}", "one two three") for i in range(40)], "doc_id long, lang string, source string, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.mix(spark, even, "").collect()) == list(range(40))
+    uneven = even.where("source != 'web0' or doc_id < 20")
+    assert corpus_pipeline.mix(spark, uneven, "").count() >= uneven.count()
+
+
 def test_mix_repeats_rows_and_ignores_empty_tables(docs):
     copies = {r.doc_id: r.copies for r in mix_sources(docs, fraction=1.5).collect()}
     drawn = draw_mix(docs, fraction=1.5)
