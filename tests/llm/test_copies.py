@@ -5,10 +5,12 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tuneval.llm.components import components
 from tuneval.llm.exact_dedup import drop_exact_copies, exact_copies
+from tuneval.llm.minhash import groups, minhash_groups, minhashes
 from tuneval.llm.near_duplicates import drop_near_copies, near_copies
 from tuneval.llm.passages import remove_repeated_passages
 
@@ -52,8 +54,8 @@ def test_exact_copies(spark, texts):
     assert {r.doc_id for r in left.collect()} == {i for i, r in rows.items() if r.kept}
 
 
-@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80), (1, 50)])
-def test_near_copies(spark, texts, n, percent):
+def near_groups(texts, n, percent):
+    """The number of n-grams and the group of each text, from comparing all pairs."""
     sets = []
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -63,8 +65,36 @@ def test_near_copies(spark, texts, n, percent):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80), (1, 50)])
+def test_near_copies(spark, texts, n, percent):
     rows = near_copies(documents(spark, texts), n, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == near_groups(texts, n, percent)
+
+
+@pytest.mark.parametrize("n, percent", [(5, 85), (4, 80)])
+def test_minhash_groups(spark, texts, n, percent):
+    rows = minhash_groups(documents(spark, texts + texts[:30]), n, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == near_groups(texts + texts[:30], n, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
+
+
+def test_minhash_tables_find_pairs_at_the_limit():
+    """Of sets with a similarity of 0.85, at most one in a thousand pairs has no key in common."""
+    rng = np.random.default_rng(1)
+    missed = 0
+    for _ in range(100):
+        shared = rng.integers(0, 1 << 63, (20, 85)).astype(np.uint64)
+        own = rng.integers(0, 1 << 63, (2, 20, 8)).astype(np.uint64)
+        keys = []
+        for side in own:
+            sets = np.concatenate([shared, side], axis=1)
+            values = minhashes(sets.reshape(-1), np.arange(0, sets.size + 1, 93), 60)
+            keys.append([groups(values[:30], 3), groups(values[30:], 3)])
+        missed += int((~((keys[0][0] == keys[1][0]).any(axis=1) & (keys[0][1] == keys[1][1]).any(axis=1))).sum())
+    assert missed <= 2
 
 
 def test_drop_near_copies_keeps_one_of_each_group(spark, texts):
@@ -95,4 +125,4 @@ def test_components_of_chains_stars_and_rings(spark):
 
 def test_empty_tables(spark):
     none = documents(spark, ["a"]).where("false")
-    assert exact_copies(none).count() == near_copies(none).count() == remove_repeated_passages(none).count() == 0
+    assert exact_copies(none).count() == near_copies(none).count() == minhash_groups(none).count() == remove_repeated_passages(none).count() == 0
