@@ -2,11 +2,13 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tuneval.llm.quality import drop_poor_documents, score_quality, train_quality
+from tuneval.llm.quality import AttentionModel, drop_poor_documents, encode_passages, score_quality, train_quality
 from tuneval.llm.tables import read_table
 from tuneval.llm.toxicity import score_toxicity, train_toxicity
 
@@ -46,3 +48,17 @@ def test_rejected_documents_go(spark, odd):
     docs, labels = read_table(spark, odd, "documents"), read_table(spark, odd, "labels")
     left = drop_poor_documents(docs, labels)
     assert left.columns == docs.columns and 0 < left.count() < docs.count()
+
+
+def test_a_text_gets_the_same_score_beside_any_others():
+    """Made-up texts next to blank, indented and long ones."""
+    rng = np.random.default_rng(2)
+    text = lambda letters, n: " ".join("".join(rng.choice(list(letters), 4)) for _ in range(n)) + "."
+    texts = [text("abcde" if i % 2 else "vwxyz", int(rng.integers(1, 130))) for i in range(300)]
+    model = AttentionModel(encode_passages(pa.array(texts)), np.arange(300) % 2.0)
+    assert ((model.score(encode_passages(pa.array(texts))) > 0.5) == np.arange(300) % 2).mean() > 0.95
+    for other in (None, "", " \n " * 500, "\n\n\t  " + texts[0], "x " * 3000):
+        for mine in texts[:6] + ["", "  lone", "end \n"]:
+            alone = model.score(encode_passages(pa.array([mine])))[0]
+            beside = model.score(encode_passages(pa.array([other, mine, other, other])))[1]
+            assert abs(alone - beside) < 1e-9
