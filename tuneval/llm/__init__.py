@@ -13,6 +13,9 @@ Each module holds one operator that takes and returns DataFrames, and a job of
 * ``near_duplicates``  - documents that share most of their word n-grams
 * ``token_counts``     - token counts kept current under edits
 * ``url_rules``        - allow and block rules for hosts and paths
+* ``collocations``     - phrases whose words stand together, found with mergeable summaries
+* ``prefix_tree``      - the tree of common beginnings of conversations
+* ``minhash``          - near copies, found in tables of paired minhashes
 
 Functions of this package that run inside tasks are pickled by value, so executors need no
 install of it.

@@ -128,7 +128,9 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
 
 
 def by_domain(docs: DataFrame) -> DataFrame:
-    """Add the domain of each document: the family of its source, named without its number."""
+    """Documents with their ``domain``: the column that they have, else the family of the source, without its number."""
+    if "domain" in map(str.lower, docs.columns):
+        return docs
     return docs.withColumn("domain", F.regexp_replace("source", r"\d+$", ""))
 
 
