@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneval.llm.exact_dedup import drop_exact_copies
-from tuneval.llm.mixing import by_domain, draw_mix
+from tuneval.llm.mixing import by_domain, draw_mix, target_weights
 from tuneval.llm.near_duplicates import drop_near_copies
 from tuneval.llm.packing import pack_documents
 from tuneval.llm.quality import drop_poor_documents
@@ -32,11 +32,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw as many words as there are, so that languages, and the sources of each, come close to equal shares.
+    """Draw as many words as there are, so that languages, and the sources of each, come close to their target weights.
 
-    What large sources give up goes to small ones, whose documents are used up to four times.
+    What branches above their share give up goes to the others, whose documents are used up to four times.
     """
-    return draw_mix(by_domain(docs), fraction=1.0, max_epochs=4).select(*docs.columns)
+    placed = by_domain(docs)
+    return draw_mix(placed, weights=target_weights(placed), fraction=1.0, max_epochs=4).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
