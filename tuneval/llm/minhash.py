@@ -14,6 +14,8 @@ document; then only documents that are not yet joined are paired.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from tuneval.llm.near_duplicates import distinct_sorted, shingles, similar, sket
 from tuneval.llm.tables import land, read_table, small_batches, text_or_empty, with_ids
 from tuneval.llm.words import mixed
 
-SIGNED = "doc_id long, n_shingles long, key_a long, key_b long, sketch binary, bits long, one array<long>, two array<long>"
+SIGNED = "doc_id long, n_shingles long, key_a long, key_b long, sketch binary, parity array<long>, bits long, one array<long>, two array<long>"
 MOST_BITS = 60
+PARITY_BITS = 512
 
 
 def most_apart(percent: int, bits: int) -> int:
@@ -57,6 +60,12 @@ def groups(values: np.ndarray, rows: int) -> np.ndarray:
     return out.T
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """For each of 512 bits, whether an odd number of values falls there; sets differ by as many values as bits at least."""
+    odd = np.bincount((values & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def signed(texts: DataFrame, n: int, side: int, rows: int) -> DataFrame:
     """Each document's set size, a key of its set, a sketch of it, and two collections of ``side`` minhash groups."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,12 +76,13 @@ def signed(texts: DataFrame, n: int, side: int, rows: int) -> DataFrame:
             last = (mixed(values[:MOST_BITS]) & np.uint64(1)) << np.arange(len(values[:MOST_BITS]), dtype=np.uint64)[:, None]
             own = [distinct_sorted(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
             keys = [np.array([mixed(s ^ np.uint64(k)).sum() for s in own], np.uint64).view(np.int64) for k in (1, 2)]
-            lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, h.size + 1, side, dtype=np.int32)), pa.array(h.reshape(-1).view(np.int64)))
-                     for h in map(np.ascontiguousarray, halves)]
+            odd, *lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, h.size + 1, h.shape[1], dtype=np.int32)),
+                                                    pa.array(np.ascontiguousarray(h).reshape(-1).view(np.int64)))
+                           for h in (np.stack([parity(s) for s in own]), *halves)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in own], pa.int64()), *map(pa.array, keys), pa.array(map(sketch, own), pa.binary()),
-                 pa.array(np.bitwise_or.reduce(last, axis=0).view(np.int64)), *lists],
-                ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "bits", "one", "two"])
+                 odd, pa.array(np.bitwise_or.reduce(last, axis=0).view(np.int64)), *lists],
+                ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "parity", "bits", "one", "two"])
 
     return texts.mapInArrow(encode, SIGNED)
 
@@ -114,11 +124,16 @@ def minhash_groups(docs: DataFrame, n: int = 5, percent: int = 80, side: int = 1
     now = (member.drop("centre").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
            .withColumn("component", F.coalesce("component", "doc_id")))
     split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = land(now.join(split, "key"), "split_keys")
-    one_of = lambda s: apart.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "bits", "component")))
+    blocks = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
+    odd = sets.select("doc_id", *(F.col("parity")[i].alias(c) for i, c in enumerate(blocks))).dropDuplicates(["doc_id"])
+    apart = land(now.join(split, "key").join(odd, "doc_id"), "split_keys")
+    one_of = lambda s: apart.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "bits", "component", *blocks)))
     alike = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= most_apart(percent, min(MOST_BITS, 2 * side * rows))
     sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    across = (one_of("a").join(one_of("b"), "key").where((F.col("component_a") < F.col("component_b")) & sizes & alike)
+    # Sets that share enough differ in at most this many values, however the chances of minhashes fall.
+    differ = reduce(add, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in blocks))
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    across = (one_of("a").join(one_of("b"), "key").where((F.col("component_a") < F.col("component_b")) & sizes & alike & close)
               .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     more = similar(across, sets, texts, n, percent)
     links = (joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
