@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,14 +48,26 @@ def language_seeds(langs: pa.Array) -> np.ndarray:
 
 
 class Survivors:
-    """A bit for each range of hashes that may hold a frequent run; other runs are certainly rare."""
+    """A Bloom filter of the runs that may be frequent; all others but one in some hundred are certainly rare.
+
+    The first bits of a hash name a block of 512 bits, the last ones three bits there. So the part of
+    the filter that a range of hashes needs lies together.
+    """
 
     def __init__(self, bits: np.ndarray) -> None:
-        self.bits, self.shift = bits, np.uint64(65 - (8 * len(bits)).bit_length())
+        self.bits, self.blocks = bits, len(bits) // 64
+
+    @staticmethod
+    def places(hashes: np.ndarray, blocks: int) -> Iterator[np.ndarray]:
+        block = (((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64) * 512
+        for i in range(3):
+            yield block + ((hashes >> np.uint64(9 * i)) & np.uint64(511)).astype(np.int64)
 
     def hold(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> self.shift
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        held = np.ones(len(hashes), bool)
+        for place in self.places(hashes, self.blocks):
+            held &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        return held
 
 
 def runs(words: Words, seeds: np.ndarray, found: list[Survivors]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -90,10 +103,8 @@ def added(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes[first], np.add.reduceat(counts, first)
 
 
-def survivors(texts: DataFrame, found: list, least: int, most: int, shards: int, bits: int) -> tuple[np.ndarray, DataFrame]:
-    """Bits for the runs of the next length that may occur ``least`` times, and the summaries with word counts.
-
-    Bit i is for the hashes whose first ``bits`` bits are i.
+def survivors(texts: DataFrame, found: list, least: int, most: int, shards: int) -> tuple[np.ndarray, DataFrame]:
+    """A filter of the runs of the next length that may occur ``least`` times, and the summaries with word counts.
 
     ``most`` is at least the number of words. A summary is sent after 8 million runs, so tasks need the
     same memory whatever their input.
@@ -136,18 +147,28 @@ def survivors(texts: DataFrame, found: list, least: int, most: int, shards: int,
         hashes, counts = added(*(np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table[c]])
                                  for c, t in (("hashes", np.uint64), ("counts", np.uint32))))
         likely = hashes[counts.astype(np.int64) + sum(table["error"].to_pylist()) >= least]
-        place = (likely >> np.uint64(64 - bits)).astype(np.int64)
-        start, end = (place[0] // 8, place[-1] // 8 + 1) if len(place) else (0, 0)
-        held = np.zeros(8 * (end - start), bool)
-        held[place - 8 * start] = True
-        return pa.table({"start": pa.array([start], pa.int64()), "bits": [np.packbits(held, bitorder="little").tobytes()]})
+        return pa.table({"n": pa.array([len(likely)], pa.int64()), "hashes": pa.array([likely.tobytes()], pa.binary())})
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for column in batch.column("hashes"):
+                places = list(Survivors.places(np.frombuffer(column.as_buffer(), np.uint64), blocks))
+                if not len(places[0]):
+                    continue
+                start, end = (int(places[0][i]) // 512 + k for i, k in ((0, 0), (-1, 1)))
+                held = np.zeros(512 * (end - start), bool)
+                for place in places:
+                    held[place - 512 * start] = True
+                yield pa.RecordBatch.from_pydict({"start": [64 * start], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
     summary_fields = [("shard", pa.int32()), ("lang", pa.string()), ("words", pa.int64()), ("error", pa.int64()),
                       ("hashes", pa.binary()), ("counts", pa.binary())]
     summaries = land(texts.mapInArrow(summarise, SUMMARY), "phrase_summaries")
-    out = np.zeros(1 << (bits - 3), np.uint8)
-    # Each shard has its own range of hashes, so its bits lie together.
-    for part in summaries.where("shard >= 0").groupBy("shard").applyInArrow(merge, "start long, bits binary").collect():
+    likely = land(summaries.where("shard >= 0").groupBy("shard").applyInArrow(merge, "n long, hashes binary"), "likely_phrases")
+    # Some 24 bits for each, up to 128 MB: beyond 40 million frequent runs, more rare ones are counted in vain.
+    blocks = min(1 << 21, (likely.agg(F.sum("n")).first()[0] or 0) // 20 + 1)
+    out = np.zeros(64 * blocks, np.uint8)
+    for part in likely.select("hashes").mapInArrow(filtered, "start long, bits binary").collect():
         out[part["start"]:part["start"] + len(part["bits"])] |= np.frombuffer(part["bits"], np.uint8)
     return out, summaries
 
@@ -164,41 +185,57 @@ def frequent_runs(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     most = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 2 + 1
     found, words = [], None
     for _ in range(3):
-        # At most `most / least` runs of a length are frequent. Up to 32 MB of bits go to the executors; where
-        # that is little for the corpus, more rare runs are counted in vain.
-        bits = min(28, max(16, (4 * most // least).bit_length()))
-        kept, summaries = survivors(texts, found, least, most, most // 8_000_000 + 1, bits)
+        kept, summaries = survivors(texts, found, least, most, most // 8_000_000 + 1)
         found.append(spark.sparkContext.broadcast(kept.tobytes()))
         if words is None:
             words = summaries.where("shard < 0").groupBy("lang").agg(F.sum("words").alias("words"))
             most = words.agg(F.sum("words")).first()[0] or 1
 
+    shards = most // 8_000_000 + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = [Survivors(np.frombuffer(b.value, np.uint8)) for b in found]
-        counts: dict[tuple[str, str], int] = {}
+        phrases: dict[int, tuple[str, bytes]] = {}
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in small_batches(batches, max_bytes=1 << 22):
             words, row = pieces(batch.column("text"))
             langs = batch.column("lang")
             for n, hashes, at in runs(words, language_seeds(langs)[row], earlier):
-                _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                at = at[first]
-                for lang, a, k in zip(langs.take(pa.array(row[at])).to_pylist(), at.tolist(), times.tolist()):
-                    phrase = b" ".join(words.data[words.begin[i]:words.end[i]].tobytes() for i in range(a, a + n))
-                    key = (lang, phrase)
-                    counts[key] = counts.get(key, 0) + k
-            if len(counts) > 500_000:
-                yield counted(counts)
-                counts = {}
-        if counts:
-            yield counted(counts)
-
-    def counted(counts: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.binary()).cast(pa.string()),
-             pa.array(counts.values(), pa.int64())], ["lang", "phrase", "n"])
-
-    exact = (texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
-             .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+                distinct, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                waiting.append((distinct, times))
+                for key, a in zip(distinct.tolist(), at[first].tolist()):
+                    if key not in phrases:
+                        phrases[key] = (langs[row[a]].as_py(), b" ".join(words.data[words.begin[i]:words.end[i]].tobytes() for i in range(a, a + n)))
+            if len(phrases) > 1_000_000:
+                yield from packed(phrases, waiting)
+                phrases, waiting = {}, []
+        yield from packed(phrases, waiting)
+
+    def packed(phrases: dict, waiting: list) -> Iterator[pa.RecordBatch]:
+        """Phrases and their counts by language and shard; phrases have no line breaks, which part them here."""
+        if not phrases:
+            return
+        hashes, counts = added(*(np.concatenate(part) for part in zip(*waiting)))
+        parts: dict[tuple[str, int], tuple[list, list]] = {}
+        for key, shard, n in zip(hashes.tolist(), (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).tolist(), counts.tolist()):
+            lang, phrase = phrases[key]
+            texts, numbers = parts.setdefault((lang, shard), ([], []))
+            texts.append(phrase)
+            numbers.append(n)
+        for (lang, shard), (texts, numbers) in parts.items():
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "shard": [shard], "phrases": pa.array([b"\n".join(texts)], pa.binary()),
+                                              "counts": pa.array([np.array(numbers, np.int64).tobytes()], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        phrases = pa.array([p for part in table["phrases"].to_pylist() for p in part.split(b"\n")], pa.binary())
+        counts = np.concatenate([np.frombuffer(part.as_buffer(), np.int64) for part in table["counts"]])
+        sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["n_sum"], least))
+        return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(sums), pa.string()),
+                         "phrase": sums["phrase"].cast(pa.string()), "n": sums["n_sum"]})
+
+    exact = (texts.mapInArrow(count, "lang string, shard long, phrases binary, counts binary").groupBy("lang", "shard")
+             .applyInArrow(total, "lang string, phrase string, n long"))
     return land(exact, "frequent_phrases"), words
 
 
