@@ -49,7 +49,7 @@ def test_replay_reproduces_logged_attempts(spark, sf001):
     done = (logged.groupBy("request_id")
             .agg(F.max(F.col("error").isNull()).alias("ok"), F.max("attempt").alias("last"))
             .where(F.col("ok") | (F.col("last") == 5)).select("request_id"))
-    replayed = evaluation.call_judge(spark, sf001)
+    replayed = send(replay_requests(logged), REPLAY_JUDGE)
     key = ["request_id", "attempt", "reply", "error"]
     a = replayed.join(done, "request_id", "left_semi").select(*key)
     b = logged.join(done, "request_id", "left_semi").select(*key)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tuneval.backends.tokenizer import TokenizerSpec, load
 from tuneval.functions.replies import check_reply
+from tuneval.operators.calls import with_reply_status
 from tuneval.plans import evaluation, judging, reports, sft
 from tuneval.sources.tables import read_table
 
@@ -73,8 +74,12 @@ def test_judge_reply_scores_match_a_plain_pass(spark, sf001):
     assert got == {k: (v[2], v[3]) for k, v in best.items()}
 
 
-def test_resubmission_ends_every_invalid_request(spark, sf001):
-    out = {r["request_id"]: r for r in evaluation.resubmit_invalid_replies(spark, sf001).collect()}
+def test_resubmission_ends_every_invalid_request(spark, sf001, tmp_path):
+    requests = evaluation.replay_requests(read_table(spark, sf001, "judge_calls"))
+    attempts = with_reply_status(evaluation.judge_rounds(requests, evaluation.REPLAY_JUDGE, str(tmp_path / "log")))
+    out = {r["request_id"]: r for r in attempts.groupBy("request_id").agg(
+        F.count("*").alias("n_attempts"), F.max(F.struct("attempt", "status")).getField("status").alias("final_status"),
+        F.max(F.col("status") == "invalid").alias("resubmitted")).collect()}
     statuses = {r["request_id"]: r["status"] for r in judging.validate_replies(spark, sf001).collect()}
     for r in out.values():
         assert r["final_status"] in ("valid", "text", "error", "invalid")

@@ -1,20 +1,29 @@
-"""Judge backends and the per-task call throttle.
+"""Judge clients and the per-task call throttle.
 
-A judge receives one request record (its prompt plus the structured fields the prompt was
-built from) and returns a raw reply and the tokens it used, or raises ``JudgeError``. Two
-stand-ins are provided: ``overlap`` answers from word overlap (deterministic, for running
-the scoring dataflow without a model), and ``replay`` answers with replies recorded in a
-call log. A real deployment adds a client for its judge service with the same shape.
+A client is any object that can be pickled and has
+
+* ``name``, which goes into the call log,
+* ``settings``, a text that changes when the same request may get another reply (model, version,
+  temperature), and
+* ``call(request, attempt)``, which gets one request record (its prompt plus the fields the prompt was
+  built from) and returns the raw reply and the tokens used, or None for these. It raises ``JudgeError``
+  where another attempt may help; any other exception is final for its request.
+
+Connections belong in ``call``, opened on first use, since the client is sent to the executors. Stand-ins
+for running the scoring dataflow without a model: ``WordShareJudge``, and the ``JudgeSpec`` kinds ``overlap``,
+which answers from word overlap, and ``replay``, which repeats replies recorded in a call log.
 """
 
 from __future__ import annotations
 
 import collections
 import datetime as dt
+import hashlib
 import json
 import re
 import sys
 import time
+import types
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -55,6 +64,30 @@ class JudgeSpec:
     name: str = "overlap-judge"
     yes_share: float = 0.05
 
+    @property
+    def settings(self) -> str:
+        return repr(self)
+
+
+def identity(judge) -> str:
+    """A short text that is different for judges that may reply differently."""
+    return hashlib.md5(f"{judge.name}|{judge.settings}".encode()).hexdigest()
+
+
+class WordShareJudge:
+    """Scores an answer from 0 to 10 by the share of the expected answer's words that it has.
+
+    Words are runs of ASCII letters and digits, in any case. An expected answer without words can't be judged.
+    """
+
+    name, settings = "word-share", "1"
+
+    def call(self, request: dict, attempt: int) -> tuple[str, int | None]:
+        expected, answer = (set(re.findall("[a-z0-9]+", re.sub("[A-Z]+", lambda m: m[0].lower(), request[k]))) for k in ("expected", "answer"))
+        if not expected:
+            raise ValueError("the expected answer has no words")
+        return json.dumps({"score": 10 * len(expected & answer) // len(expected), "reason": "words in common"}), None
+
 
 class OverlapJudge:
     def __init__(self, spec: JudgeSpec):
@@ -99,8 +132,10 @@ class ReplayJudge:
 _CACHE: dict[JudgeSpec, object] = {}
 
 
-def load(spec: JudgeSpec):
-    """The judge for ``spec``, built once per worker process."""
+def load(spec):
+    """The judge for a ``JudgeSpec``, built once per worker process; a caller's client as it is."""
+    if not isinstance(spec, JudgeSpec):
+        return spec
     if spec not in _CACHE:
         if spec.kind == "overlap":
             _CACHE[spec] = OverlapJudge(spec)
@@ -137,14 +172,16 @@ class Throttle:
     """A task's share of the judge budget: calls and tokens started in the last 60 s.
 
     Before a call it waits until fewer than ``rpm`` calls are in the window and the window's
-    tokens plus the call's estimate fit ``tpm``. After a call it records the actual usage
-    (the estimate when the backend reports none), once per call.
+    tokens plus the call's estimate fit ``tpm``. A call larger than the share first saves up: it waits
+    until no call was started for as many minutes as it needs shares. After a call it
+    records the actual usage (the estimate when the backend reports none), once per call.
     """
 
     WINDOW_S = 60.0
 
     def __init__(self, rpm: float, tpm: float, clock):
-        self.rpm, self.tpm, self.clock = rpm, tpm, clock
+        self.rpm, self.tpm, self.clock = max(rpm, 1), tpm, clock
+        self.last = clock.now()
         self.log: collections.deque[tuple[float, int]] = collections.deque()
 
     def _prune(self) -> None:
@@ -154,7 +191,8 @@ class Throttle:
 
     def wait_for(self, estimate: int) -> None:
         if estimate > self.tpm:
-            raise ValueError(f"a request estimated at {estimate} tokens can never fit {self.tpm} per minute")
+            self.clock.sleep(max(self.last + self.WINDOW_S * estimate / self.tpm - self.clock.now(), 0))
+            return
         self._prune()
         while len(self.log) >= self.rpm or sum(t for _, t in self.log) + estimate > self.tpm:
             self.clock.sleep(max(self.log[0][0] + self.WINDOW_S - self.clock.now(), 1e-6))
@@ -162,3 +200,11 @@ class Throttle:
 
     def record(self, started: float, tokens: int) -> None:
         self.log.append((started, tokens))
+        self.last = started
+
+
+def worker_throttle(rpm: float, tpm: float) -> Throttle:
+    """The throttle of this worker process on the real clock; it outlives tasks, so that these share one window."""
+    module = sys.modules.setdefault("_tuneval_throttles", types.ModuleType("_tuneval_throttles"))
+    throttles = module.__dict__.setdefault("by_share", {})
+    return throttles.setdefault((rpm, tpm), Throttle(rpm, tpm, WallClock()))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneval.backends.judge import identity
 from tuneval.functions.text import strip_ws
 from tuneval.operators.calls import distinct_attempts, with_reply_status
 from tuneval.operators.joins import per_run_table
@@ -35,12 +36,13 @@ def sentences(text: Column) -> Column:
     return F.filter(F.transform(parts, lambda s: strip_ws(s)), lambda s: F.length(s) > 0)
 
 
-def metric_requests(cases: DataFrame, active: DataFrame, judge: str,
+def metric_requests(cases: DataFrame, active: DataFrame, judge,
                     max_tokens: int = DEFAULT_MAX_TOKENS) -> DataFrame:
     """One request per case and active metric.
 
     ``cases``: run_id, row_id, input, actual_output, expected_output, retrieval_context.
     ``active``: run_id, metric, reply_schema, rubric (null for metrics without one).
+    Another ``judge``, or the same with other settings, gets requests of its own.
     """
     c = cases.withColumn("context", F.coalesce(F.array_join("retrieval_context", "\n"), F.lit("")))
     j = c.join(per_run_table(active), "run_id")
@@ -63,8 +65,8 @@ def metric_requests(cases: DataFrame, active: DataFrame, judge: str,
     out = (j.withColumn("_statements", statements).withColumn("_target", target)
            .withColumn("_prompt", F.when(F.col("reply_schema") == "score", score_prompt).otherwise(verdict_prompt)))
     return out.select(
-        F.md5(F.concat_ws("|", "run_id", F.col("row_id").cast("string"), "metric", F.lit(judge), F.md5("_prompt"))).alias("request_id"),
-        "run_id", "row_id", "metric", F.col("reply_schema").alias("purpose"), F.lit(judge).alias("judge"),
+        F.md5(F.concat_ws("|", "run_id", F.col("row_id").cast("string"), "metric", F.lit(identity(judge)), F.md5("_prompt"))).alias("request_id"),
+        "run_id", "row_id", "metric", F.col("reply_schema").alias("purpose"), F.lit(judge.name).alias("judge"),
         F.concat_ws("\n", "_prompt", F.lit(JSON_ONLY)).alias("prompt"),
         F.length("_prompt").cast("int").alias("prompt_chars"), F.lit(max_tokens).alias("max_tokens"),
         F.col("reply_schema").alias("schema_name"), F.lit(1).alias("first_attempt"),

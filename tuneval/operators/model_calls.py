@@ -1,149 +1,81 @@
-"""Operators that call a generator or a judge from inside tasks.
+"""The operator that calls a judge from inside tasks.
 
-Both run as ``mapInPandas`` over repartitioned requests: each task opens its backend once
-and works through Arrow batches. Their output should be written once and read back before it
-is used twice, since a recomputed stage would call the backend again; jobs in ``plans`` do so.
-The judge client gives each task an equal share of the per-minute request and token budget,
-so the cluster as a whole stays within it.
+It runs as ``mapInPandas`` over repartitioned requests: each task works through Arrow batches with the
+caller's client. Its output should be written with ``sources.sinks.save_finished`` and read back before it
+is used, since a recomputed stage would call the judge again; jobs in ``plans`` do so.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tuneval.backends import generator as gen
 from tuneval.backends import judge as jb
-from tuneval.backends import tokenizer as tok
 from tuneval.functions import judge as J
 from tuneval.sources.tables import JUDGE_CALLS
 
 # Code in this module runs inside Python workers; pickle it by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_MAX_NEW_TOKENS = 256
-DEFAULT_MAX_INPUT = 1024
 
-GENERATED = T.StructType([
-    T.StructField("sequence", T.ArrayType(T.IntegerType())),
-    T.StructField("prompt_tokens", T.IntegerType()),
-    T.StructField("new_tokens", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def generate(df: DataFrame, gen_spec: gen.GeneratorSpec, tok_spec: tok.TokenizerSpec,
-             max_new_tokens: int = DEFAULT_MAX_NEW_TOKENS, max_input: int = DEFAULT_MAX_INPUT,
-             partitions: int | None = None) -> DataFrame:
-    """Greedy-decode an answer for every ``prompt`` (the stand-in reads ``expected_answer``).
-
-    Adds ``sequence`` (prompt ids then at most ``max_new_tokens`` new ids), ``prompt_tokens``,
-    ``new_tokens`` and ``error``; a failing row keeps its error and loses only its answer.
-    """
-    out_schema = T.StructType(df.schema.fields + GENERATED.fields)
-    names = df.columns
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, t = gen.load(gen_spec), tok.load(tok_spec)
-        for pdf in batches:
-            prompt_ids = [list(ids)[:max_input] for ids, _ in t.encode([p or "" for p in pdf["prompt"]])]
-            refs = pdf["expected_answer"] if "expected_answer" in pdf else [None] * len(pdf)
-            texts, errors = [], []
-            for prompt, ref, key in zip(pdf["prompt"], refs, pdf["row_id"]):
-                try:
-                    texts.append(model.generate([prompt], [None if pd.isna(ref) else ref], [key])[0])
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            new_ids = iter(t.encode([x for x in texts if x is not None]))
-            rows = []
-            for ids, text, error in zip(prompt_ids, texts, errors):
-                if error is not None:
-                    rows.append((None, len(ids), None, error))
-                    continue
-                new = list(next(new_ids)[0])[:max_new_tokens]
-                rows.append((ids + new, len(ids), len(new), None))
-            extra = pd.DataFrame(rows, columns=[f.name for f in GENERATED.fields], index=pdf.index)
-            yield pd.concat([pdf[names], extra], axis=1)
-
-    src = df.repartition(partitions) if partitions else df
-    return src.mapInPandas(run, out_schema)
-
-
-REQUEST_FIELDS = [
-    T.StructField("request_id", T.StringType()), T.StructField("run_id", T.StringType()),
-    T.StructField("row_id", T.LongType()), T.StructField("metric", T.StringType()),
-    T.StructField("purpose", T.StringType()), T.StructField("judge", T.StringType()),
-    T.StructField("prompt", T.StringType()), T.StructField("prompt_chars", T.IntegerType()),
-    T.StructField("max_tokens", T.IntegerType()), T.StructField("schema_name", T.StringType()),
-    T.StructField("first_attempt", T.IntegerType()),
-]
-
-
-def budget_partitions(requests: DataFrame, wanted: int, rpm: int, tpm: int, safety: float) -> int:
-    """How many tasks may share the budget: at most ``wanted`` and ``rpm``, and few enough that
-    the largest request that fits the budget at all also fits one task's token share."""
-    limit = J.budget_limit(tpm, safety)
-    fitting = requests.where(J.estimated_tokens() <= limit)
-    largest = fitting.agg(F.max(J.estimated_tokens()).alias("m")).first()["m"] or 1
-    return max(1, min(wanted, rpm, limit // largest))
-
-
-def call_judge(requests: DataFrame, spec: jb.JudgeSpec, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM,
+def call_judge(requests: DataFrame, judge, rpm: float = J.DEFAULT_RPM, tpm: float = J.DEFAULT_TPM,
                safety: float = J.DEFAULT_SAFETY, retries: int = J.DEFAULT_RETRIES,
-               partitions: int = 8, start: dt.datetime | None = None, virtual_clock: bool = True) -> DataFrame:
+               chunk: int = 200, start: dt.datetime | None = None) -> DataFrame:
     """Send each request, retrying failed calls, and return one judge_calls row per attempt.
 
-    Attempts run from the request's ``first_attempt`` up to ``retries``. A rate-limited call
-    waits 20 s, any other failure 5 s; a failure on the last attempt is terminal. Requests are
-    hash-partitioned by request_id over ``p`` tasks, each holding 1/p of the budget. A request
+    ``judge`` is a client (see ``backends.judge``). Attempts run from the request's ``first_attempt`` up
+    to ``retries``. A rate-limited call waits 20 s, another ``JudgeError`` 5 s; a failure on the last attempt
+    is terminal. A task sends ``chunk`` requests, so that what it has paid for can be saved
+    when it ends. The tasks that run at once hold equal shares of the budget. A request
     that exceeds the whole budget isn't sent and gets one attempt with an error, so it costs only
-    its own score; so does any exception of the judge's client.
+    its own score; so does any exception of the client. Calls are timed by the real clock, except that
+    the stand-ins of ``JudgeSpec`` answer at once and have a clock that only pretends to wait.
     """
-    p = budget_partitions(requests, partitions, rpm, tpm, safety)
-    limit = J.budget_limit(tpm, safety)
-    rpm_share, tpm_share = rpm / p, J.budget_limit(tpm, safety) / p
+    spark = requests.sparkSession
+    slots = min(spark.sparkContext.defaultParallelism, max(rpm, 1))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-requests.count() // chunk))
+    limit = tpm if tpm == math.inf else J.budget_limit(tpm, safety)
+    rpm_share, tpm_share = rpm / slots, limit / slots
     t0 = (start or dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc))
     names = [f.name for f in JUDGE_CALLS.fields]
     rate_limit, rate_limit_wait, other_wait = J.RATE_LIMIT, J.RATE_LIMIT_WAIT_S, J.OTHER_WAIT_S
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        judge = jb.load(spec)
-        clock = jb.VirtualClock(t0) if virtual_clock else jb.WallClock()
-        throttle = jb.Throttle(rpm_share, tpm_share, clock)
+        client = jb.load(judge)
+        pretend = isinstance(judge, jb.JudgeSpec)
+        throttle = jb.Throttle(rpm_share, tpm_share, jb.VirtualClock(t0)) if pretend else jb.worker_throttle(rpm_share, tpm_share)
+        clock = throttle.clock
         for pdf in batches:
             rows = []
             for req in pdf.to_dict("records"):
                 estimate = int(req["prompt_chars"]) // 4 + int(req["max_tokens"])
                 first = int(req.get("first_attempt") or 1)
                 if estimate > limit:
-                    ts = pd.Timestamp(clock.now(), unit="s", tz="UTC")
+                    ts = pd.Timestamp(round(clock.now() * 1e6), unit="us", tz="UTC")
                     rows.append({**{k: req.get(k) for k in names}, "attempt": retries, "ts": ts, "logged_at": ts, "tokens": None,
                                  "reply": None, "error": f"ValueError: about {estimate} tokens exceed the budget of {limit} a minute"})
                     continue
                 for attempt in range(first, retries + 1):
                     throttle.wait_for(estimate)
-                    started = clock.now()
+                    started, final = clock.now(), False
                     try:
-                        reply, tokens = judge.call(req, attempt)
+                        reply, tokens = client.call(req, attempt)
                         error = None
                     except jb.JudgeError as exc:
                         reply, tokens, error = None, None, str(exc)
                     except Exception as exc:  # a client's own failure must not end the other requests
-                        reply, tokens, error = None, None, f"{type(exc).__name__}: {exc}"
+                        reply, tokens, error, final = None, None, f"{type(exc).__name__}: {exc}", True
                     throttle.record(started, tokens if tokens is not None else estimate)
-                    ts = pd.Timestamp(started, unit="s", tz="UTC")
+                    ts = pd.Timestamp(round(started * 1e6), unit="us", tz="UTC")
                     rows.append({**{k: req.get(k) for k in names}, "attempt": attempt, "ts": ts, "logged_at": ts,
                                  "tokens": tokens, "reply": reply, "error": error})
-                    if error is None:
+                    if error is None or final:
                         break
                     low = error.lower()
                     if "429" in low or rate_limit in low:
@@ -154,4 +86,4 @@ def call_judge(requests: DataFrame, spec: jb.JudgeSpec, rpm: int = J.DEFAULT_RPM
             frame["tokens"] = frame["tokens"].astype("Int64")
             yield frame
 
-    return requests.repartition(p, "request_id").mapInPandas(run, JUDGE_CALLS)
+    return requests.repartition(tasks, "request_id").mapInPandas(run, JUDGE_CALLS)

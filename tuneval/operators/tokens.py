@@ -70,16 +70,3 @@ def mask_labels(start: Column, end: Column) -> Column:
 def response_cut_off() -> Column:
     """True when no token of the response survived truncation."""
     return ~F.exists("labels", lambda label: label != F.lit(IGNORE_LABEL))
-
-
-def decode_column(ids: Column, skip: Column, spec: tok.TokenizerSpec) -> Column:
-    """Decode ids after the first ``skip`` tokens, without special tokens, stripped of white space."""
-    @F.pandas_udf(T.StringType())
-    def decode(seqs: pd.Series, n_skip: pd.Series) -> pd.Series:
-        t = tok.load(spec)
-        keep = [s is not None and k is not None for s, k in zip(seqs, n_skip)]
-        tails = [list(s)[int(k):] for s, k, ok in zip(seqs, n_skip, keep) if ok]
-        decoded = iter(t.decode(tails) if tails else [])
-        return pd.Series([next(decoded).strip() if ok else None for ok in keep], dtype=object)
-
-    return decode(ids, skip)

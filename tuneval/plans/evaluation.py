@@ -1,119 +1,65 @@
-"""Evaluation stages: generate answers, judge them, resume interrupted scoring, compare stages.
+"""Evaluation stages: judge answers, resume interrupted scoring, evaluate runs from recorded answers and replies.
 
-Generation and judging call backends from inside tasks (see ``operators.model_calls``).
-Everything they produce is written once and read back before any further use, so a
-recomputed stage never repeats a paid call. By default the deterministic stand-in backends
-are used; pass real ``GeneratorSpec``/``JudgeSpec`` values to evaluate a model.
+Judging calls the judge from inside tasks (see ``operators.model_calls``). Each task's calls are
+saved when it ends, and a request that is in the log is never sent again. By default a deterministic
+stand-in judges; pass a client of your own (see ``backends.judge``) to evaluate a model.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneval.backends.generator import GeneratorSpec
-from tuneval.backends.judge import JudgeSpec
-from tuneval.backends.tokenizer import TokenizerSpec
+from tuneval.backends.judge import JudgeSpec, WordShareJudge, identity
 from tuneval.functions import judge as J
 from tuneval.functions.text import non_empty
 from tuneval.operators import cases as C
-from tuneval.operators import chat
 from tuneval.operators.calls import CALL_KEY, with_reply_status
 from tuneval.operators.datasets import GOLDEN, context_coverage, run_metrics
 from tuneval.operators.metrics import askable, metric_requests, scores_from_attempts
 from tuneval.operators.model_calls import call_judge as send_requests
-from tuneval.operators.model_calls import generate
-from tuneval.operators.scores import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY, effective_scores, summarize
-from tuneval.operators.tokens import decode_column
+from tuneval.operators.scores import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY, SCORE_KEY, effective_scores, summarize
 from tuneval.operators.joins import per_run_table
 from tuneval.operators.ranking import rank_within
 from tuneval.plans.checkpoints import append_progress, land_lines, pending, progress_lines
-from tuneval.plans.intake import SAMPLE_N, sample_eval
+from tuneval.plans.recorded import scores_from_replies
 from tuneval.plans.reports import judge_inputs
 from tuneval.plans.storage import answer_records, summary_documents, write_answer_records, write_summary_documents
 from tuneval.session import fresh_dir, work_dir
-from tuneval.sources.sinks import append_new, existing_table
+from tuneval.sources.sinks import append_new, existing_table, save_finished
 from tuneval.sources.tables import JUDGE_CALLS, Tables
 
-BASELINE_GENERATOR = GeneratorSpec(share_floor=30)
-TUNED_GENERATOR = GeneratorSpec(share_floor=50)
 STAND_IN_JUDGE = JudgeSpec()
 REPLAY_JUDGE = JudgeSpec(kind="replay", name="replay")
-DEFAULT_TOKENIZER = TokenizerSpec()
-EVAL_KINDS = ("baseline", "tuned")
-
-
-# ---------------------------------------------------------------- generation
-
-def answer_cases(spark: SparkSession, root: str, runs: DataFrame, cases: DataFrame,
-                 template: str = chat.DEFAULT_TEMPLATE, system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT,
-                 generators: dict[str, GeneratorSpec] | None = None,
-                 tokenizer: TokenizerSpec = DEFAULT_TOKENIZER, out: str | None = None) -> DataFrame:
-    """Generate and decode an answer for each (run_id, row_id) of ``cases``; written once, read back."""
-    t = Tables(spark, root)
-    generators = generators or {"baseline": BASELINE_GENERATOR, "tuned": TUNED_GENERATOR}
-    qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer"), "context"))
-    rows = (cases.join(runs.select("run_id", "kind", "max_new_tokens"), "run_id").join(qa, "row_id", "left"))
-    rows = chat.with_template(rows, t.chat_templates, template).withColumn(
-        "prompt", chat.prompt_text(F.col("question"), system_prompt))
-    rows = rows.select("run_id", "row_id", "kind", "max_new_tokens", "question", "expected_answer", "context", "prompt")
-    parts = []
-    for kind, spec in generators.items():
-        for cap in [r["cap"] for r in runs.where(F.col("kind") == kind)
-                    .select(F.coalesce("max_new_tokens", F.lit(256)).alias("cap")).distinct().collect()]:
-            subset = rows.where((F.col("kind") == kind) & (F.coalesce("max_new_tokens", F.lit(256)) == cap))
-            parts.append(generate(subset, spec, tokenizer, max_new_tokens=cap))
-    if not parts:
-        parts.append(generate(rows.limit(0), generators.get("baseline", BASELINE_GENERATOR), tokenizer))
-    produced = parts[0]
-    for p in parts[1:]:
-        produced = produced.unionByName(p)
-    answered = produced.withColumn(
-        "generated_answer", F.when(F.col("error").isNull(),
-                                   decode_column(F.col("sequence"), F.col("prompt_tokens"), tokenizer)))
-    path = out or fresh_dir(spark, "generated")
-    answered.drop("sequence", "kind", "max_new_tokens").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def run_samples(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
-    """(run_id, row_id): each run's seeded sample of its dataset's golden cases, ``sample_n`` of them
-    (54 when unset). The draw is the same for every run of a dataset; runs differ only in how many
-    of its first draws they take."""
-    largest = runs.agg(F.max(F.coalesce("sample_n", F.lit(SAMPLE_N)))).first()[0] or SAMPLE_N
-    draws = sample_eval(spark, root, n=int(largest))
-    quota = runs.select("run_id", "dataset", F.coalesce("sample_n", F.lit(SAMPLE_N)).alias("quota"))
-    return (draws.join(per_run_table(quota), "dataset").where(F.col("draw") <= F.col("quota"))
-            .select("run_id", "row_id"))
-
-
-def generate_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Answer each evaluation run's sampled golden cases: at most the run's new-token cap per answer."""
-    t = Tables(spark, root)
-    runs = t.runs.where(F.col("kind").isin(*EVAL_KINDS))
-    cases = run_samples(spark, root, runs)
-    return answer_cases(spark, root, runs, cases, out=work_dir(spark, "generated_answers", root)).select(
-        "run_id", "row_id", "question", "expected_answer", "context", "generated_answer", "prompt_tokens",
-        "new_tokens", "error")
 
 
 # ---------------------------------------------------------------- judging
 
 def _log_rows(spark: SparkSession, log: str, requests: DataFrame) -> DataFrame | None:
-    """The logged attempts of ``requests``, or None when nothing has been logged yet."""
+    """The logged attempts of ``requests``, one row each, or None when nothing has been logged yet."""
     logged = existing_table(spark, log, spark.createDataFrame([], JUDGE_CALLS))
     if logged is None:
         return None
-    return logged.join(requests.select("request_id"), "request_id", "left_semi")
+    others = [c for c in logged.columns if c not in CALL_KEY]
+    first = F.min(F.struct("ts", *(c for c in others if c != "ts"))).alias("first")
+    return (logged.join(requests.select("request_id"), "request_id", "left_semi").groupBy(*CALL_KEY).agg(first)
+            .select(*(c if c in CALL_KEY else F.col(f"first.{c}").alias(c) for c in logged.columns)))
 
 
-def judge_rounds(requests: DataFrame, spec: JudgeSpec, log: str, retries: int = J.DEFAULT_RETRIES,
-                 **budget) -> DataFrame:
+def judge_rounds(requests: DataFrame, judge, log: str, retries: int = J.DEFAULT_RETRIES, **budget) -> DataFrame:
     """Send requests; resubmit those whose reply failed validation, in further rounds, until the
-    reply is valid or ``retries`` attempts are used. Every attempt is logged once at ``log``;
-    requests already finished in the log are not sent again. Returns the requests' attempts."""
+    reply is valid or ``retries`` attempts are used.
+
+    Calls are saved at ``log`` each time a task ends. Requests that are finished there are not sent again, so
+    after a stop only the calls of the tasks that were running are repeated. Returns the requests' attempts.
+    """
     spark = requests.sparkSession
-    base = requests.drop("first_attempt")
+    # Requests are joined from many tables and used in each round, so they are written once.
+    path = fresh_dir(spark, "judge_requests")
+    requests.drop("first_attempt").write.parquet(path)
+    base = spark.read.parquet(path)
     todo = base.withColumn("first_attempt", F.lit(1))
     for _ in range(retries):
         logged = _log_rows(spark, log, base)
@@ -126,7 +72,7 @@ def judge_rounds(requests: DataFrame, spec: JudgeSpec, log: str, retries: int =
             todo = base.join(again, "request_id").unionByName(fresh)
         if todo.isEmpty():
             break
-        append_new(send_requests(todo, spec, retries=retries, **budget), log, CALL_KEY)
+        save_finished(send_requests(todo, judge, retries=retries, **budget), log)
     logged = _log_rows(spark, log, base)
     return logged if logged is not None else spark.createDataFrame([], JUDGE_CALLS)
 
@@ -149,7 +95,7 @@ def score_generations(spark: SparkSession, root: str, generations: DataFrame, sp
         t.metric_defs.select("metric", "reply_schema", "rubric"), "metric")
     if metrics:
         active = active.where(F.col("metric").isin(*metrics))
-    requests = metric_requests(cases, active, spec.name)
+    requests = metric_requests(cases, active, spec)
     return score_requests(spark, requests, t.metric_defs, spec, log)
 
 
@@ -157,10 +103,49 @@ def _score_runs(spark: SparkSession, root: str, metrics: tuple[str, ...] | None,
                 generations: DataFrame | None = None, name: str = "score_cases",
                 runs: DataFrame | None = None) -> DataFrame:
     gens = generations if generations is not None else Tables(spark, root).generations
-    out = work_dir(spark, name, root)
-    scores = score_generations(spark, root, gens, spec, f"{out}/calls", metrics, runs)
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
-    return spark.read.schema(scores.schema).parquet(f"{out}/scores")
+    scores = score_generations(spark, root, gens, spec, f"{work_dir(spark, name, root)}/calls", metrics, runs)
+    out = fresh_dir(spark, f"{name}_scores")
+    scores.write.parquet(out)
+    return spark.read.schema(scores.schema).parquet(out)
+
+
+def judge_answers(spark: SparkSession, answers: DataFrame, judge, log: str, scale: float = 10.0, **budget) -> DataFrame:
+    """Score answers against expected ones with the caller's ``judge``; its replies are saved at ``log`` while it works.
+
+    ``answers`` has one row per ``run_id`` and ``row_id`` with the texts ``answer`` and ``expected``. The judge replies
+    ``{"score": n, "reason": text}`` with n from 0 to ``scale``. Returns ``score`` (from 0 to 1) and ``failed`` for each of them: an
+    answer fails if the judge raises an error or never gives a valid reply. An answer that has changed since, or another
+    judge, is judged anew; nothing else is judged twice.
+    """
+    prompt = F.concat_ws("\n", F.lit(f"Score the answer from 0 to {scale:g} by the expected answer."), F.concat(F.lit("Answer: "), "answer"),
+                         F.concat(F.lit("Expected answer: "), "expected"), F.lit('Reply as {"score": <number>, "reason": <text>}.'))
+    key = F.md5(F.concat_ws("|", "run_id", F.col("row_id").cast("string"), F.lit(identity(judge)), F.md5("answer"), F.md5("expected")))
+    requests = answers.select(
+        key.alias("request_id"), "run_id", "row_id", F.lit(CORRECTNESS).alias("metric"), F.lit("score").alias("purpose"),
+        F.lit(judge.name).alias("judge"), prompt.alias("prompt"), F.length(prompt).alias("prompt_chars"), F.lit(64).alias("max_tokens"),
+        F.lit("score").alias("schema_name"), "answer", "expected")
+    replies = with_reply_status(judge_rounds(requests, judge, log, **budget))
+    best = replies.groupBy("run_id", "row_id").agg(
+        F.max(F.when(F.col("status") == "valid", F.struct("attempt", F.col("check.score").alias("score")))).alias("best"))
+    return (answers.select("run_id", "row_id").join(best, ["run_id", "row_id"], "left")
+            .select("run_id", "row_id", (F.col("best.score") / scale).alias("score"), F.col("best").isNull().alias("failed")))
+
+
+def score_with_own_judge(spark: SparkSession, root: str, judge=WordShareJudge(), log: str | None = None,
+                         rpm: float = math.inf, tpm: float = math.inf, chunk: int = 200) -> DataFrame:
+    """Score every run's answers with the caller's judge client, within its limits of calls and tokens a minute.
+
+    After a stop, start it again with the same ``log`` (by default one for each ``root``): it goes on where it was,
+    but for the ``chunk`` calls of each task that was running.
+    """
+    t = Tables(spark, root)
+    expected = C.qa_by_row(t.qa_rows.select("row_id", F.col("answer").alias("expected")))
+    answers = (C.chosen_answers(t.generations).join(expected, "row_id", "left")
+               .select("run_id", "row_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("answer", "expected"))))
+    scores = judge_answers(spark, answers, judge, log or work_dir(spark, "own_judge_calls", root), rpm=rpm, tpm=tpm, chunk=chunk)
+    out = fresh_dir(spark, "own_judge_scores")
+    scores.write.parquet(out)
+    return spark.read.schema(scores.schema).parquet(out)
 
 
 def score_cases(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
@@ -203,7 +188,7 @@ def contextual_relevancy(spark: SparkSession, root: str, spec: JudgeSpec = STAND
                      F.array("context").alias("retrieval_context")))
     metric = t.metric_defs.where(F.col("metric") == CONTEXTUAL_RELEVANCY).select("metric", "reply_schema", "rubric").limit(1)
     active = covered.select(F.col("dataset").alias("run_id")).crossJoin(F.broadcast(metric))
-    scores = score_requests(spark, metric_requests(cases, active, spec.name), t.metric_defs, spec,
+    scores = score_requests(spark, metric_requests(cases, active, spec), t.metric_defs, spec,
                             work_dir(spark, "contextual_relevancy_calls", root))
     out = fresh_dir(spark, "contextual_relevancy")
     scores.write.parquet(out)
@@ -223,29 +208,6 @@ def replay_requests(judge_calls: DataFrame) -> DataFrame:
                       F.lit(None).cast("string").alias("prompt"), F.lit(1).alias("first_attempt"), "replay")
 
 
-def call_judge(spark: SparkSession, root: str, rpm: int = J.DEFAULT_RPM, tpm: int = J.DEFAULT_TPM) -> DataFrame:
-    """Replay every logged judge request under the per-minute budget with up to five attempts."""
-    requests = replay_requests(Tables(spark, root).judge_calls)
-    log = work_dir(spark, "call_judge", root)
-    # Requests already in the log are not sent again: a rerun returns the same attempts.
-    sent = existing_table(spark, log, spark.createDataFrame([], JUDGE_CALLS))
-    if sent is not None:
-        requests = requests.join(sent.select("request_id"), "request_id", "left_anti")
-    append_new(send_requests(requests, REPLAY_JUDGE, rpm=rpm, tpm=tpm), log, CALL_KEY)
-    return spark.read.schema(JUDGE_CALLS).parquet(log)
-
-
-def resubmit_invalid_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Replay logged requests, resubmitting invalid replies in further rounds; one row per request."""
-    requests = replay_requests(Tables(spark, root).judge_calls)
-    attempts = judge_rounds(requests, REPLAY_JUDGE, work_dir(spark, "resubmit_invalid_replies", root))
-    checked = with_reply_status(attempts)
-    return checked.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_attempts"),
-        F.max(F.struct("attempt", "status")).getField("status").alias("final_status"),
-        F.max(F.col("status") == "invalid").alias("resubmitted"))
-
-
 # ---------------------------------------------------------------- stages
 
 def resume_scoring(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
@@ -275,41 +237,44 @@ def resume_scoring(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JU
     return land_lines(recorded(), f"{out}/landed")
 
 
-def evaluate_baseline(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
-    """Stage one for every baseline run: sample, answer, score every active metric, write answers,
-    progress lines and the summary report; return the run's metric summary."""
+def recorded_scores(t: Tables, runs: DataFrame) -> DataFrame:
+    """metric_scores rows of the given runs from their judges' recorded replies."""
+    calls = t.judge_calls.join(per_run_table(runs.select("run_id")), "run_id", "left_semi")
+    scores = scores_from_replies(calls, t.metric_defs)
+    return scores.select(*SCORE_KEY, "score", F.when(F.col("score").isNull(), F.col("status")).alias("error"), F.lit(1).alias("attempt"),
+                         F.lit(None).cast("timestamp").alias("scored_at"), F.lit(None).cast("string").alias("rubric_hash"))
+
+
+def evaluate_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Stage one for every baseline run, from the answers and judge replies recorded for its cases.
+
+    Writes its answers, progress lines and summary report; returns the run's mean, pass rate and count per metric.
+    """
     t = Tables(spark, root)
     runs = t.runs.where(F.col("kind") == "baseline")
-    cases = run_samples(spark, root, runs)
-    out = work_dir(spark, "evaluate_baseline", root)
-    answers = answer_cases(spark, root, runs, cases, out=f"{out}/generated")
-    gens = answers.select("run_id", "row_id", "generated_answer", "prompt_tokens", "new_tokens",
-                          F.current_timestamp().alias("finished_at"), "error")
-    scores = _score_runs(spark, root, None, spec, generations=gens, name="evaluate_baseline_scores")
-    write_answer_records(answer_records(gens, t.qa_rows), f"{out}/answers")
-    append_progress(progress_lines(gens, scores, t.qa_rows), f"{out}/checkpoint")
-    write_summary_documents(summary_documents(runs, gens, scores, t.qa_rows), f"{out}/reports")
+    answers = t.generations.join(per_run_table(runs.select("run_id")), "run_id", "left_semi")
+    out = fresh_dir(spark, "evaluate_baseline")
+    scores = recorded_scores(t, runs)
+    scores.write.parquet(f"{out}/scores")
+    scores = spark.read.schema(scores.schema).parquet(f"{out}/scores")
+    write_answer_records(answer_records(answers, t.qa_rows), f"{out}/answers")
+    append_progress(progress_lines(answers, scores, t.qa_rows), f"{out}/checkpoint")
+    write_summary_documents(summary_documents(runs, answers, scores, t.qa_rows), f"{out}/reports")
     return summarize(effective_scores(scores), runs).select("run_id", "metric", "avg_score", "pass_rate", "n")
 
 
-def evaluate_tuned(spark: SparkSession, root: str, spec: JudgeSpec = STAND_IN_JUDGE) -> DataFrame:
-    """Stage three for every tuned run with a baseline: answer the baseline's cases with the tuned
-    model, pair with the baseline answers, and score relevancy and correctness."""
+def evaluate_tuned(spark: SparkSession, root: str) -> DataFrame:
+    """Stage three for every tuned run with a baseline: the recorded answers to the baseline's cases beside the
+    baseline's own, with relevancy and correctness from the judge's recorded replies (0 where there is none)."""
     t = Tables(spark, root)
     pairs = C.tuned_pairs(t.runs)
-    base_cases = C.run_cases(t.generations)
-    cases = (pairs.join(base_cases, pairs["baseline_run_id"] == base_cases["run_id"])
-             .select(F.col("tuned_run_id").alias("run_id"), "row_id"))
-    out = work_dir(spark, "evaluate_tuned", root)
-    answers = answer_cases(spark, root, t.runs, cases, out=f"{out}/generated")
-    gens = answers.select("run_id", "row_id", "generated_answer", "prompt_tokens", "new_tokens",
-                          F.current_timestamp().alias("finished_at"), "error")
-    scores = _score_runs(spark, root, (RELEVANCY, CORRECTNESS), spec, generations=gens, name="evaluate_tuned_scores")
-    rc = C.relevancy_correctness(gens, scores, with_answer=True)
+    tuned = pairs.select(F.col("tuned_run_id").alias("run_id"))
+    answers = t.generations.join(per_run_table(tuned), "run_id", "left_semi")
+    rc = C.relevancy_correctness(answers, recorded_scores(t, tuned), with_answer=True)
     base = C.chosen_answers(t.generations).select(F.col("run_id").alias("baseline_run_id"), "row_id",
                                                    F.col("answer").alias("baseline_answer"))
     qa = C.qa_by_row(t.qa_rows.select("row_id", "question", F.col("answer").alias("expected_answer")))
-    return (rc.join(pairs, rc["run_id"] == pairs["tuned_run_id"]).drop("tuned_run_id")
-            .join(base, ["baseline_run_id", "row_id"], "left").join(qa, "row_id", "left")
+    return (rc.join(per_run_table(pairs.withColumnRenamed("tuned_run_id", "run_id")), "run_id")
+            .join(base, ["baseline_run_id", "row_id"]).join(qa, "row_id", "left")
             .select("run_id", "row_id", "question", "expected_answer", "baseline_answer",
                     F.col("answer").alias("finetuned_answer"), "relevancy", "correctness"))

@@ -38,6 +38,14 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     writer.parquet(path)
 
 
+def save_finished(df: DataFrame, path: str) -> None:
+    """Append ``df`` so that each task's rows stay once the task has ended, even if the job is stopped later.
+
+    A task that is repeated while it ends may leave its rows twice, so readers must drop repeated keys.
+    """
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a table written from ``like``, with its schema and column order."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
