@@ -61,8 +61,8 @@ def generation_prompt(field: Callable[[str], Column] = F.col) -> Column:
 
 
 def render_messages(messages: Column, add_generation_prompt: bool = False) -> Column:
-    """bos + every message rendered as a turn (+ an open model turn when asked)."""
-    turns = F.array_join(F.transform(messages, lambda m: render_turn(role_name(m["role"]), m["content"])), "")
+    """bos + every message rendered as a turn (+ an open model turn when asked); a null role or content is empty."""
+    turns = F.array_join(F.transform(messages, lambda m: render_turn(F.coalesce(role_name(m["role"]), F.lit("")), F.coalesce(m["content"], F.lit("")))), "")
     parts = [F.col("bos"), turns]
     if add_generation_prompt:
         parts.append(generation_prompt())
@@ -104,13 +104,12 @@ def normalize_conversations(conversations: DataFrame, system_prompt: str = DEFAU
     Turns are ordered by turn number (a missing number sorts last), then role and text.
     System texts (joined by a blank line, in turn order; the default prompt when there are
     none) go before the first user turn's text; 'assistant' becomes 'model'; other roles stay.
-    Exact repeated rows count once. A conversation's turns are collected together: one
+    Every row is a turn of its own, also one that repeats another. A conversation's turns are collected together: one
     conversation is bounded, so this never gathers an unbounded group.
     """
     order = F.struct(F.col("turn").isNull().alias("t0"), "turn", F.col("role").isNull().alias("r0"), "role",
                      F.col("text").isNull().alias("x0"), "text")
-    turns = (conversations.select("conv_id", "turn", "role", "text").distinct()
-             .groupBy("conv_id")
+    turns = (conversations.groupBy("conv_id")
              .agg(F.array_sort(F.collect_list(order)).alias("turns")))
 
     def is_system(x: Column) -> Column:
@@ -122,7 +121,7 @@ def normalize_conversations(conversations: DataFrame, system_prompt: str = DEFAU
     first_user = F.array_position(F.transform("_rest", lambda x: x["role"].eqNullSafe(F.lit(USER))), True)
     messages = F.transform("_rest", lambda x, i: F.struct(
         F.when(x["role"].eqNullSafe(F.lit(ASSISTANT)), F.lit(MODEL)).otherwise(x["role"]).alias("role"),
-        F.when(i + 1 == F.col("_first_user"), F.concat(F.col("_prefix"), F.lit(LF + LF), x["text"]))
+        F.when(i + 1 == F.col("_first_user"), F.concat(F.col("_prefix"), F.lit(LF + LF), F.coalesce(x["text"], F.lit(""))))
         .otherwise(x["text"]).alias("content")))
     return (turns.select("conv_id", rest.alias("_rest"), prefix.alias("_prefix"))
             .withColumn("_first_user", first_user)
