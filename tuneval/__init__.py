@@ -11,7 +11,7 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame building blocks shared by the jobs.
 * ``plans``     - the named jobs, each a function of ``(spark, root)``.
 * ``streaming`` - Structured Streaming jobs that keep tables current as rows arrive.
-* ``backends``  - pluggable generator, judge and tokenizer backends used inside tasks.
+* ``backends``  - judge clients and tokenizers used inside tasks.
 """
 
 __version__ = "0.1.0"

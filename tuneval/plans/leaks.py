@@ -9,7 +9,7 @@ from tuneval.functions.numeric import round_half_up
 from tuneval.functions.text import WHITESPACE, has_text, strip_ws
 from tuneval.operators.datasets import GOLDEN
 from tuneval.operators.joins import per_run_table
-from tuneval.operators.scores import CORRECTNESS, effective_scores
+from tuneval.plans.certainty import case_gains
 from tuneval.plans.intake import TRAIN, valid_sft_rows
 from tuneval.plans.reports import verdict_label
 from tuneval.sources.tables import Tables
@@ -74,12 +74,9 @@ def leak_free_comparison(spark: SparkSession, root: str, max_edits: int = MAX_ED
     trained = t.runs.select(F.col("run_id").alias("sft_run_id"), F.col("dataset").alias("train_dataset"))
     tuned = (t.runs.where((F.col("kind") == "tuned") & F.col("baseline_run_id").isNotNull()).select("run_id", "baseline_run_id", "sft_run_id")
              .join(per_run_table(trained), "sft_run_id", "left").drop("sft_run_id"))
-    scores = effective_scores(t.metric_scores.where(F.col("metric") == CORRECTNESS)).select("run_id", "row_id", "score")
-    base = scores.select(F.col("run_id").alias("baseline_run_id"), "row_id", F.col("score").alias("base_score"))
     leaks = find_leaks(t.qa_rows, max_edits).select("row_id", "train_dataset", F.lit(True).alias("leaked"))
-    cases = (scores.join(per_run_table(tuned), "run_id").join(base, ["baseline_run_id", "row_id"])
-             .join(leaks, ["row_id", "train_dataset"], "left")
-             .select("run_id", (F.col("score") - F.col("base_score")).alias("gain"), F.coalesce("leaked", F.lit(False)).alias("leaked")))
+    cases = (case_gains(t).join(per_run_table(tuned), "run_id").join(leaks, ["row_id", "train_dataset"], "left")
+             .select("run_id", "gain", F.coalesce("leaked", F.lit(False)).alias("leaked")))
     means = cases.groupBy("run_id").agg(F.count("*").alias("n_cases"), F.count_if("leaked").alias("n_leaked"), F.avg("gain").alias("change"),
                                         F.avg(F.when(~F.col("leaked"), F.col("gain"))).alias("clean_change"))
     label = lambda c: F.when(F.col(c).isNotNull(), verdict_label(round_half_up(F.col(c), 4)))
