@@ -17,6 +17,7 @@ from tuneval.operators import cases as C
 from tuneval.operators.scores import effective_scores, summarize
 from tuneval.plans.reports import case_score_maps, run_facts
 from tuneval.session import work_dir
+from tuneval.sources.json_arrays import read_json_arrays
 from tuneval.sources.tables import Tables
 
 ANSWER = T.StructType([
@@ -26,7 +27,8 @@ ANSWER = T.StructType([
 ])
 
 # Text files partitioned by run: the run id stays a string whatever it looks like.
-TEXT_FILES = T.StructType([T.StructField("value", T.StringType()), T.StructField("run_id", T.StringType())])
+RUN_FOLDER = T.StructType([T.StructField("run_id", T.StringType())])
+TEXT_FILES = T.StructType([T.StructField("value", T.StringType()), *RUN_FOLDER.fields])
 
 PAIRED = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("question", T.StringType()),
@@ -66,13 +68,9 @@ def write_answers(spark: SparkSession, root: str, path: str | None = None) -> Da
 def read_answer_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read per-run JSON array files of paired answers; a record's array position is its ``idx``.
 
-    Files live under ``path/run_id=<run>/``. A JSON array cannot be split, so each file is
-    read whole by one task; runs in different files are read in parallel.
+    Files live under ``path/run_id=<run>/``; a large one is read by many tasks.
     """
-    files = spark.read.schema(TEXT_FILES).option("wholetext", "true").text(path)
-    records = F.from_json("value", T.ArrayType(PAIRED))
-    return (files.select("run_id", F.posexplode(records).alias("idx", "r"))
-            .select("run_id", F.col("idx").cast("long").alias("idx"), "r.*"))
+    return read_json_arrays(spark, path, PAIRED, RUN_FOLDER)
 
 
 def summary_documents(runs: DataFrame, generations: DataFrame, metric_scores: DataFrame,
