@@ -55,8 +55,8 @@ def compare_runs(spark: SparkSession, root: str, out: str | None = None) -> Data
     jobs = [
         lambda: _write(reports.pairs_of(cases, t.runs, t.qa_rows), f"{out}/paired_answers", ["tuned_run_id"]),
         triage_and_counts,
-        lambda: _write(reports.best_of(cases, t.runs, t.qa_rows), f"{out}/best_cases"),
-        lambda: _write(reports.worst_of(cases, t.runs, t.qa_rows), f"{out}/worst_cases"),
+        lambda: _write(reports.with_texts(reports.best_of(cases, t.runs), cases, t.qa_rows).select(*reports.BEST_COLUMNS), f"{out}/best_cases"),
+        lambda: _write(reports.with_texts(reports.worst_of(cases, t.runs), cases, t.qa_rows).select(*reports.WORST_COLUMNS), f"{out}/worst_cases"),
         lambda: _write(deltas_with_verdict(reports.deltas(t)), f"{out}/delta_report"),
     ]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:

@@ -287,39 +287,55 @@ def passing_cases(spark: SparkSession, root: str) -> DataFrame:
                     "relevancy", "correctness"))
 
 
-def best_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each tuned run's top k passing cases by correctness from a case table, with the number that passed."""
-    pool = passing_answers(cases, runs)
+def best_of(cases: DataFrame, runs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's top k passing cases by correctness, with the number that passed; no answers yet."""
+    pool = (cases.where(F.col("correctness") >= F.lit(PASSING_MIN))
+            .join(per_run_table(C.tuned_pairs(runs).withColumnRenamed("tuned_run_id", "run_id")), "run_id")
+            .select("run_id", "baseline_run_id", "row_id", "relevancy", "correctness"))
     sizes = pool.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_passing"))
-    # Questions are joined to the k best only.
-    best = top_k(pool, ["run_id"], [F.col("correctness").desc(), F.col("row_id")], k)
-    return (best.join(per_run_table(sizes), "run_id").join(_qa_text(qa_rows), "row_id", "left")
-            .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
-                    "baseline_answer", "finetuned_answer", "relevancy", "correctness", "n_passing"))
+    return top_k(pool, ["run_id"], [F.col("correctness").desc(), F.col("row_id")], k).join(per_run_table(sizes), "run_id")
+
+
+def worst_of(cases: DataFrame, runs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each tuned run's k lowest-correctness cases, with the run's case count; no answers yet."""
+    tuned = (cases.join(per_run_table(runs.where(F.col("kind") == "tuned").select("run_id")), "run_id")
+             .select("run_id", F.lit(None).cast("string").alias("baseline_run_id"), "row_id", "relevancy", "correctness"))
+    sizes = tuned.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_cases"))
+    return top_k(tuned, ["run_id"], [F.col("correctness"), F.col("row_id")], k).join(per_run_table(sizes), "run_id")
+
+
+def answers_of(picked: DataFrame, generations: DataFrame) -> DataFrame:
+    """The chosen answers to the picked cases, by their own runs and their baselines; only these answers are moved."""
+    keys = picked.select(F.explode(F.array("run_id", "baseline_run_id")).alias("run_id"), "row_id").distinct()
+    return C.chosen_answers(generations.join(keys, C.CASE_KEY, "left_semi"))
+
+
+def with_texts(picked: DataFrame, answers: DataFrame, qa_rows: DataFrame) -> DataFrame:
+    """Picked cases with question, expected answer and the answers of both runs."""
+    tuned = answers.select("run_id", "row_id", F.col("answer").alias("finetuned_answer"))
+    baseline = answers.select(F.col("run_id").alias("baseline_run_id"), "row_id", F.col("answer").alias("baseline_answer"))
+    return (picked.withColumn("rank", F.col("rank").cast("int")).join(tuned, ["run_id", "row_id"], "left")
+            .join(baseline, ["baseline_run_id", "row_id"], "left").join(_qa_text(qa_rows), "row_id", "left"))
+
+
+BEST_COLUMNS = ("run_id", "rank", "row_id", "question", "expected_answer", "baseline_answer", "finetuned_answer",
+                "relevancy", "correctness", "n_passing")
+WORST_COLUMNS = ("run_id", "rank", "row_id", "question", "expected_answer", "finetuned_answer", "relevancy", "correctness", "n_cases")
 
 
 def best_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's top k passing cases by correctness, with the number that passed."""
     t = Tables(spark, root)
-    # The cases feed both the ranking and its size: aggregate generations and scores once.
-    return best_of(case_table(t).checkpoint(), t.runs, t.qa_rows, k)
-
-
-def worst_of(cases: DataFrame, runs: DataFrame, qa_rows: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each tuned run's k lowest-correctness cases from a case table, with the run's case count."""
-    tuned = cases.join(runs.where(F.col("kind") == "tuned").select("run_id"), "run_id")
-    sizes = tuned.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_cases"))
-    worst = top_k(tuned, ["run_id"], [F.col("correctness"), F.col("row_id")], k)
-    return (worst.join(per_run_table(sizes), "run_id").join(_qa_text(qa_rows), "row_id", "left")
-            .select("run_id", F.col("rank").cast("int").alias("rank"), "row_id", "question", "expected_answer",
-                    F.col("answer").alias("finetuned_answer"), "relevancy", "correctness", "n_cases"))
+    # Checkpointed, as the few picked cases both choose the answers to read and receive them.
+    best = best_of(C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False), t.runs, k).checkpoint()
+    return with_texts(best, answers_of(best, t.generations), t.qa_rows).select(*BEST_COLUMNS)
 
 
 def worst_cases(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Each tuned run's k lowest-correctness cases, with the run's case count."""
     t = Tables(spark, root)
-    # The cases feed both the ranking and the case counts: aggregate them once.
-    return worst_of(case_table(t).checkpoint(), t.runs, t.qa_rows, k)
+    worst = worst_of(C.relevancy_correctness(t.generations, t.metric_scores, with_answer=False), t.runs, k).checkpoint()
+    return with_texts(worst, answers_of(worst, t.generations), t.qa_rows).select(*WORST_COLUMNS)
 
 
 def pair_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ a keyed aggregate, or a distributed rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tuneval.backends.tokenizer import TokenizerSpec
@@ -26,6 +26,7 @@ EPOCHS = 1
 BATCH_SIZE = 4
 GRAD_ACCUMULATION = 4
 WARMUP_PERCENT = 3
+CHARS_PER_TOKEN = 4
 
 
 def to_messages(spark: SparkSession, root: str, system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
@@ -73,6 +74,13 @@ def build_prompts(spark: SparkSession, root: str, template: str = chat.DEFAULT_T
             .select("row_id", chat.prompt_text(F.col("question"), system_prompt).alias("prompt")))
 
 
+def train_positions(qa_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each valid train row's seeded position within its dataset. Only ids are sorted, no texts."""
+    valid = has_text("question") & has_text("answer")
+    train = drop_copies(qa_rows.where((F.col("split") == TRAIN) & valid).select("row_id", "dataset"))
+    return shuffle_positions(train, seed).select("row_id", "position")
+
+
 def sft_text(qa_rows: DataFrame, chat_templates: DataFrame, template: str = chat.DEFAULT_TEMPLATE,
              system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT, seed: int = DEFAULT_SEED) -> DataFrame:
     """Valid train and validation rows as training text, train rows with a seeded position."""
@@ -80,9 +88,8 @@ def sft_text(qa_rows: DataFrame, chat_templates: DataFrame, template: str = chat
     rendered = chat.with_template(rows, chat_templates, template).select(
         "row_id", "dataset", "split",
         chat.training_text(F.col("question"), F.col("answer"), system_prompt).alias("text"))
-    train = shuffle_positions(rendered.where(F.col("split") == TRAIN), seed)
-    other = rendered.where(F.col("split") != TRAIN).withColumn("position", F.lit(None).cast("long"))
-    return train.unionByName(other).select("row_id", "dataset", "split", "text", "position")
+    return (rendered.join(train_positions(qa_rows, seed), "row_id", "left")
+            .select("row_id", "dataset", "split", "text", "position"))
 
 
 def write_sft_text(df: DataFrame, out: str) -> DataFrame:
@@ -161,6 +168,36 @@ def best_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     return best_steps(checkpoint_losses(Tables(spark, root).token_losses))
 
 
+BATCH_BLOCK = 800
+
+
+def plan_batches(rows: DataFrame, batch: int, accumulation: int, block: int) -> DataFrame:
+    """Batches of rows with similar ``length``, from rows with a ``position`` within their ``dataset``.
+
+    Rows are sorted by length only within blocks of ``block`` successive positions, so an epoch's order stays
+    random and no sort sees more than one block. All blocks but the last are full, which gives their batches' numbers.
+    """
+    if block % batch:
+        raise ValueError(f"a block of {block} rows can't be cut into batches of {batch}")
+    in_block = Window.partitionBy("dataset", "block").orderBy(F.col("length").desc(), "position")
+    placed = (rows.withColumn("block", F.floor(F.col("position") / block))
+              .withColumn("at", (F.row_number().over(in_block) - 1).cast("long"))
+              .withColumn("batch", F.col("block") * (block // batch) + F.floor(F.col("at") / batch)))
+    longest = F.max("length")
+    return (placed.groupBy("dataset", "block", "batch")
+            .agg(F.array_sort(F.collect_list(F.struct("at", "row_id")))["row_id"].alias("row_ids"), longest.alias("max_length"),
+                 (longest * F.count("*") - F.sum("length")).alias("padding"))
+            .select("dataset", "batch", F.floor(F.col("batch") / accumulation).alias("step"), "row_ids", "max_length", "padding"))
+
+
+def training_batches(spark: SparkSession, root: str, template: str = chat.DEFAULT_TEMPLATE, batch: int = BATCH_SIZE,
+                     accumulation: int = GRAD_ACCUMULATION, block: int = BATCH_BLOCK) -> DataFrame:
+    """Which training rows go together in each batch and step of an epoch, so that little of a batch is padding."""
+    t = Tables(spark, root)
+    tokens = F.least(F.floor(F.length("text") / CHARS_PER_TOKEN), F.lit(DEFAULT_MAX_LEN)).cast("long")
+    rows = sft_text(t.qa_rows, t.chat_templates, template).where(F.col("split") == TRAIN)
+    return plan_batches(rows.select("row_id", "dataset", "position", tokens.alias("length")), batch, accumulation, block)
+
 
 # ---------------------------------------------------------------- tokens and masks
 
@@ -179,8 +216,8 @@ def tokenize_text(spark: SparkSession, root: str, template: str = chat.DEFAULT_T
                   system_prompt: str = chat.DEFAULT_SYSTEM_PROMPT) -> DataFrame:
     """Training text and generation prompts as token ids (at most ``max_len``) with offsets."""
     t = Tables(spark, root)
-    text = sft_text(t.qa_rows, t.chat_templates, template, system_prompt).select(
-        "row_id", F.lit("text").alias("kind"), "text")
+    text = chat.with_template(valid_sft_rows(t.qa_rows), t.chat_templates, template).select(
+        "row_id", F.lit("text").alias("kind"), chat.training_text(F.col("question"), F.col("answer"), system_prompt).alias("text"))
     golden = split_rows(t.qa_rows.select("row_id", "split", "question"), GOLDEN).where(has_text("question"))
     prompts = chat.with_template(golden, t.chat_templates, template).select(
         "row_id", F.lit("prompt").alias("kind"), chat.prompt_text(F.col("question"), system_prompt).alias("text"))
@@ -219,10 +256,8 @@ def prepare_sft_data(spark: SparkSession, root: str, template: str = chat.DEFAUL
     with each dataset's step counts; written by split and read back."""
     t = Tables(spark, root)
     masked = masked_rows(t.qa_rows, t.chat_templates, template, spec, max_len, system_prompt)
-    train = shuffle_positions(masked.where(F.col("split") == TRAIN))
-    other = masked.where(F.col("split") != TRAIN).withColumn("position", F.lit(None).cast("long"))
     plan = training_plan(spark, root).select("dataset", "total_steps", "warmup_steps")
-    table = train.unionByName(other).join(plan, "dataset", "left")
+    table = masked.join(train_positions(t.qa_rows), "row_id", "left").join(F.broadcast(plan), "dataset", "left")
     path = out or work_dir(spark, "sft_data", root)
     table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
