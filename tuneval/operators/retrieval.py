@@ -2,7 +2,8 @@
 
 Common words would pair nearly every text with nearly every passage. They are left out of the search, not of
 the score: each word's k strongest passages give every text k real scores, and words that together can't reach the
-lowest of these don't look for passages. What is left out can't be among the k best, so results are exact.
+lowest of these don't look for passages. Passages found are scored in full only if they could still reach it. What is
+left out can't be among the k best, so results are exact.
 """
 
 from __future__ import annotations
@@ -47,18 +48,25 @@ def best_passages(texts: DataFrame, passages: DataFrame, k: int) -> DataFrame:
     asked = (queries.select("dataset", "query", F.explode(F.array_distinct(words_of("text"))).alias("word"))
              .join(known, ["dataset", "word"]).checkpoint())
 
-    def scored(looking: DataFrame, found: DataFrame) -> DataFrame:
-        pairs = looking.join(found, ["dataset", "word"]).select("query", "id").distinct()
+    contribution = F.sum(F.col("weight") * F.col("part"))
+
+    def scored(pairs: DataFrame) -> DataFrame:
         return (pairs.join(asked.select("query", "word", "weight"), "query").join(postings.select("id", "word", "part"), ["id", "word"])
-                .groupBy("query", "id").agg(F.round(F.sum(F.col("weight") * F.col("part")), SCORE_PLACES + 3).alias("score")))
+                .groupBy("query", "id").agg(contribution.alias("score")))
 
     strongest = top_k(postings, ["dataset", "word"], [F.col("part").desc(), F.col("id")], k).drop("part", "rank")
-    reached = (top_k(scored(asked, strongest), ["query"], [F.col("score").desc(), F.col("id")], k)
-               .where(F.col("rank") == k).select("query", F.col("score").alias("least")))
-    commonest_first = Window.partitionBy("query").orderBy(F.col("d").desc(), "word").rowsBetween(Window.unboundedPreceding, 0)
+    first = asked.join(strongest, ["dataset", "word"]).select("query", "id").distinct()
     # Scores that round to the same figure are ties, hence the margin.
-    needed = (asked.withColumn("without", F.sum("most").over(commonest_first)).join(reached, "query", "left")
-              .where(F.col("without") >= F.coalesce("least", F.lit(0.0)) - 2 * 10.0 ** -SCORE_PLACES))
-    best = top_k(scored(needed, postings), ["query"], [F.round("score", SCORE_PLACES).desc(), F.col("id")], k)
+    reached = (top_k(scored(first), ["query"], [F.col("score").desc(), F.col("id")], k).where(F.col("rank") == k)
+               .select("query", (F.col("score") - 2 * 10.0 ** -SCORE_PLACES).alias("least")))
+    of_query = Window.partitionBy("query")
+    so_far = of_query.orderBy(F.col("d").desc(), "word").rowsBetween(Window.unboundedPreceding, 0)
+    idle = F.col("without") < F.col("least")
+    searching = (asked.join(reached, "query", "left").fillna(0.0, ["least"]).withColumn("without", F.sum("most").over(so_far))
+                 .withColumn("idle", F.coalesce(F.max(F.when(idle, F.col("without"))).over(of_query), F.lit(0.0))).where(~idle))
+    # What the searching words give, and the most that the others could add, must reach the same score.
+    pairs = (searching.join(postings, ["dataset", "word"]).groupBy("query", "id", "least", "idle").agg(contribution.alias("part"))
+             .where(F.col("part") + F.col("idle") >= F.col("least")).select("query", "id"))
+    best = top_k(scored(pairs), ["query"], [F.round("score", SCORE_PLACES).desc(), F.col("id")], k)
     return (best.join(docs.select("id", "passage"), "id").join(queries, "query")
             .select("dataset", "text", "rank", "passage", "score"))
