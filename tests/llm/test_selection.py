@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from tuneval.llm.mixing import document_mix, draw_mix, mix_sources
+from tuneval.llm.mixing import document_mix, draw_mix, mix_sources, source_budgets
 from tuneval.llm.neighbours import nearest
 from tuneval.llm.url_rules import judge_urls
 
@@ -45,6 +45,14 @@ def test_budget_of_branches_without_weight_goes_to_others(docs):
     assert budget["web", "en", "a"] == budget["books", "en", None] == 0
 
 
+def test_budgets_need_no_python_workers(spark, capsys):
+    sources = spark.range(3).selectExpr("concat('s', id) source", "10 * (id + 1) tokens")
+    budgets = source_budgets(sources, ["source"], 20, 1, {("s1",): 2, ("s2",): 3})
+    budgets.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert {r.source: r.budget for r in budgets.collect()} == pytest.approx({"s0": 20 / 6, "s1": 40 / 6, "s2": 10})
+
+
 def test_documents_are_mixed_to_unequal_weights(spark):
     rows = (document_mix(spark, os.path.join(data_dir(), "sf0.1")).select("lang", "source", "source_budget").distinct().collect())
     total = {lang: sum(r.source_budget for r in rows if r.lang == lang) for lang in ("en", "de", "fr", "es")}

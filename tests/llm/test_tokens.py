@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 import tokenizers
 
+from tuneval.llm import near_duplicates, packing, quality
 from tuneval.llm.encoder import default_folder
 from tuneval.llm.packing import best_fit, pack_documents
+from tuneval.llm.tables import BATCH_BYTES, small_batches
 from tuneval.llm.token_counts import build_trees, edit_documents
 
 TEXTS = [None, "", " ", "  a  b\n\n c ", "It's <|endoftext|> here", "tab\tand\x1c \x85odd spaces　あ い", "word " * 2500,
@@ -77,3 +79,19 @@ def test_counts_stay_right_under_edits(spark, encode):
 
 def test_empty_tables(docs):
     assert pack_documents(docs.where("false")).count() == build_trees(docs.where("false")).count() == 0
+
+
+def test_long_texts_reach_python_in_short_batches(spark, monkeypatch):
+    def checked(batches):
+        for batch in batches:
+            assert batch.nbytes < 4_000_000
+            yield from small_batches([batch])
+
+    docs = spark.range(60, numPartitions=1).selectExpr("id doc_id", "repeat(concat('word', id, ' '), 30000) text")
+    labels = spark.range(3).selectExpr("id doc_id", "cast(id % 2 as int) quality")
+    for module in (packing, quality, near_duplicates):
+        monkeypatch.setattr(module, "small_batches", checked)
+    assert pack_documents(docs).select("doc_id").distinct().count() == 60
+    assert near_duplicates.drop_near_copies(docs).count() == 60
+    quality.drop_poor_documents(docs, labels).count()
+    assert spark.conf.get(BATCH_BYTES, None) is None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def source_budgets(sources: DataFrame, path: Sequence[str], total: float, max_ep
     """The budget in tokens of each leaf of the tree; ``sources`` has its path and its ``tokens``."""
     spark = sources.sparkSession
     named = [(len(k), "\0".join("" if p is None else "=" + p for p in k), float(w)) for k, w in weights.items()]
-    table = spark.createDataFrame(named, "depth int, place string, given double")
+    # From an Arrow table, since rows of a list would start Python workers of their own in every executor.
+    schema = pa.schema({"depth": pa.int32(), "place": pa.string(), "given": pa.float64()})
+    table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in named], schema))
     place = lambda depth: F.concat_ws("\0", *(F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in path[:depth]))
     # What a weight of 0 leaves out can't fill the budget of the branches above it.
     for depth in range(1, len(path) + 1):

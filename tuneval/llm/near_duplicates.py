@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneval.llm.components import components
-from tuneval.llm.tables import land, read_table, small_batches, text_or_empty, with_ids
+from tuneval.llm.tables import land, read_table, short_batches, small_batches, text_or_empty, with_ids
 from tuneval.llm.words import mixed, split_words, window_hashes
 
 BIN_BITS, MOST_SHARED = 18, 4
@@ -235,7 +235,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those whose group has a document with a smaller id."""
-    gone = land(near_copies(docs, n, percent).where("component_id < doc_id").select("doc_id").distinct(), "near_copies")
+    with short_batches(docs.sparkSession):
+        gone = land(near_copies(docs, n, percent).where("component_id < doc_id").select("doc_id").distinct(), "near_copies")
     return with_ids(docs, gone, "left_anti").select(*docs.columns)
 
 

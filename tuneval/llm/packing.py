@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneval.llm.encoder import default_folder, load_encoder
-from tuneval.llm.tables import land, read_table, small_batches, text_or_empty
+from tuneval.llm.tables import land, read_table, short_batches, small_batches, text_or_empty
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 END = b"\0\0\0\0"
@@ -108,8 +108,9 @@ def pack_documents(docs: DataFrame, size: int = 1024, tokenizer_dir: str | None
     are packed as often as they occur. ``per_bin`` pieces are packed together, so memory and
     time of a task don't depend on the size of the corpus.
     """
-    pieces = land(encode_pieces(docs, size, tokenizer_dir or default_folder(), with_ids)
-                  .withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    with short_batches(docs.sparkSession):
+        pieces = land(encode_pieces(docs, size, tokenizer_dir or default_folder(), with_ids)
+                      .withColumn("piece", F.monotonically_increasing_id()), "pieces")
     bins = pieces.count() // per_bin + 1
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 

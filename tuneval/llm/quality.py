@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneval.llm.learning import balance, descend, labelled_texts, segments, sigmoid
-from tuneval.llm.tables import held_out, land, read_table, small_batches, text_or_empty, with_ids
+from tuneval.llm.tables import held_out, land, read_table, short_batches, small_batches, text_or_empty, with_ids
 from tuneval.llm.words import split_words, text_bytes
 
 PASSAGE_WORDS = 50
@@ -191,7 +191,8 @@ def score_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.3
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a classifier trained on ``labels`` accepts, with all their columns."""
-    poor = land(score_quality(docs, train_quality(docs, labels)).where("predicted = 0").select("doc_id").distinct(), "poor_documents")
+    with short_batches(docs.sparkSession):
+        poor = land(score_quality(docs, train_quality(docs, labels)).where("predicted = 0").select("doc_id").distinct(), "poor_documents")
     return with_ids(docs, poor, "left_anti").select(*docs.columns)
 
 
